@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-VERSION_PATTERN = re.compile(r"^v(\d{8})$")
+VERSION_PATTERN = re.compile(r"^v(\d{8})(?:-([A-Za-z0-9_.=-]+))?$")
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -42,20 +42,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Version numbers of the store at ``table_path`` whose write completed."""
+def _listed_versions(spark: SparkSession, table_path: str) -> list[tuple[int, str | None, bool]]:
     fs, root = _fs(spark, table_path)
     if not fs.exists(root):
         return []
-    versions = []
+    jvm = spark.sparkContext._jvm
+    found = []
     for status in fs.listStatus(root):
         match = VERSION_PATTERN.match(status.getPath().getName())
-        if match and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(match.group(1)))
-    return sorted(versions)
+        if match:
+            done = bool(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")))
+            found.append((int(match.group(1)), match.group(2), done))
+    return sorted(found)
+
+
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Version numbers of the store at ``table_path`` whose write completed."""
+    return [n for n, _, done in _listed_versions(spark, table_path) if done]
 
 
-def read_versioned(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+def committed_tags(spark: SparkSession, table_path: str) -> set[str]:
+    """Tags of the committed versions: what each committed write applied."""
+    return {tag for _, tag, done in _listed_versions(spark, table_path) if done and tag}
+
+
+def _version_path(spark: SparkSession, table_path: str, number: int) -> str:
+    for n, tag, done in _listed_versions(spark, table_path):
+        if n == number and done:
+            return f"{table_path}/v{n:08d}" + (f"-{tag}" if tag else "")
+    raise FileNotFoundError(f"no committed version {number} in {table_path}")
+
+
+def read_versioned(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame:
     """Newest committed version of the store; an empty table when there is none.
 
     A version that exists but cannot be read raises, so a damaged store is never
@@ -63,23 +81,21 @@ def read_versioned(spark: SparkSession, table_path: str, schema: T.StructType) -
     """
     versions = committed_versions(spark, table_path)
     if not versions:
+        if schema is None:
+            raise FileNotFoundError(f"no committed version in {table_path}")
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table_path}/v{versions[-1]:08d}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(_version_path(spark, table_path, versions[-1]))
 
 
-def write_versioned(spark: SparkSession, df: DataFrame, table_path: str) -> str:
+def write_versioned(spark: SparkSession, df: DataFrame, table_path: str, tag: str | None = None) -> str:
     """Write ``df`` as the next version of the store and return its path.
 
-    Assumes one writer per store at a time.
+    ``tag`` names what the version applied (say, a batch id); committing the
+    version and recording the tag are one step. Assumes one writer per store.
     """
-    versions = committed_versions(spark, table_path)
-    fs, root = _fs(spark, table_path)
-    taken = [
-        int(m.group(1))
-        for m in (VERSION_PATTERN.match(s.getPath().getName()) for s in (fs.listStatus(root) if fs.exists(root) else []))
-        if m
-    ]
-    number = max(taken + versions + [0]) + 1
-    path = f"{table_path}/v{number:08d}"
+    taken = [n for n, _, _ in _listed_versions(spark, table_path)]
+    number = max(taken + [0]) + 1
+    path = f"{table_path}/v{number:08d}" + (f"-{tag}" if tag else "")
     df.write.mode("errorifexists").parquet(path)
     return path
