@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from riskloom.operators.joins import materialize
+
 CSV_SUFFIX = ".csv"
 # Lines per chunk of the parity scan; bounds the rows one window task sorts.
 CHUNK_LINES = 65536
@@ -75,6 +77,10 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
 
     ``line_no`` is the record's first line and ``text`` its lines joined by a
     line break. Blank lines outside quoted fields are skipped.
+
+    All lines are sorted once, within chunks, to find each line's quote
+    parity; the result is materialised. Only the lines of records that span
+    several lines, which are rare, go through the second scan and the grouping.
     """
     scored = lines.select(
         "file_name",
@@ -83,38 +89,35 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
         _quote_parity(F.col("line")).alias("_par"),
         F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("_chunk"),
     )
-    in_chunk = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
     running = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     scored = scored.withColumn("_local_before", F.sum("_par").over(running) - F.col("_par"))
 
-    # Parity and last record start carried in from earlier chunks of the same file.
+    # Parity carried in from earlier chunks: one row per chunk of a file.
     chunks = scored.groupBy("file_name", "_chunk").agg(F.sum("_par").alias("_chunk_par"))
-    earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_carry_par", F.coalesce(F.sum("_chunk_par").over(earlier), F.lit(0)))
-
-    scored = scored.join(chunks.select("file_name", "_chunk", "_carry_par"), ["file_name", "_chunk"])
-    scored = scored.withColumn("_open", ((F.col("_local_before") + F.col("_carry_par")) % 2) == 1)
-    scored = scored.withColumn(
-        "_starts", ~F.col("_open") & (F.col("line") != F.lit(""))
-    ).where(F.col("_starts") | F.col("_open"))
-
-    # Continuation lines belong to the nearest record start above them.
-    scored = scored.withColumn(
-        "_start_here", F.max(F.when(F.col("_starts"), F.col("line_no"))).over(running)
+    scored = scored.join(F.broadcast(chunks.select("file_name", "_chunk", "_carry_par")), ["file_name", "_chunk"])
+    opened = ((F.col("_local_before") + F.col("_carry_par")) % 2) == 1
+    scored = (
+        scored.select("file_name", "line_no", "line", "_par", "_chunk", opened.alias("_open"))
+        .withColumn("_starts", ~F.col("_open") & (F.col("line") != F.lit("")))
+        .where(F.col("_starts") | F.col("_open"))
     )
-    chunk_starts = scored.groupBy("file_name", "_chunk").agg(F.max(F.when(F.col("_starts"), F.col("line_no"))).alias("_last_start"))
-    chunk_starts = chunk_starts.withColumn("_carry_start", F.max("_last_start").over(earlier))
-    scored = scored.join(chunk_starts.select("file_name", "_chunk", "_carry_start"), ["file_name", "_chunk"])
-    scored = scored.withColumn("_record", F.coalesce(F.col("_start_here"), F.col("_carry_start")))
+    scored = materialize(scored)
 
-    # A record spans several lines only when its start line leaves a quote open.
-    multi_starts = scored.where(F.col("_starts") & (F.col("_par") == 1)).select("file_name", F.col("line_no").alias("_record"))
-    single = scored.where(F.col("_starts") & (F.col("_par") == 0)).select(
-        "file_name", "line_no", F.col("line").alias("text")
-    )
+    single = scored.where(F.col("_starts") & (F.col("_par") == 0)).select("file_name", "line_no", F.col("line").alias("text"))
+
+    # Lines of multi-line records: starts that leave a quote open, and the lines
+    # inside the open quote. Each belongs to the nearest such start above it.
     multi_lines = scored.where(F.col("_open") | (F.col("_starts") & (F.col("_par") == 1)))
+    start_no = F.when(F.col("_starts"), F.col("line_no"))
+    multi_lines = multi_lines.withColumn("_start_here", F.max(start_no).over(running))
+    chunk_starts = multi_lines.groupBy("file_name", "_chunk").agg(F.max(start_no).alias("_last_start"))
+    chunk_starts = chunk_starts.withColumn("_carry_start", F.max("_last_start").over(earlier))
     multi = (
-        multi_lines.join(multi_starts, ["file_name", "_record"], "left_semi")
+        multi_lines.join(F.broadcast(chunk_starts.select("file_name", "_chunk", "_carry_start")), ["file_name", "_chunk"])
+        .withColumn("_record", F.coalesce(F.col("_start_here"), F.col("_carry_start")))
+        .where(F.col("_record").isNotNull())
         .groupBy("file_name", "_record")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
         .select(
@@ -150,7 +153,7 @@ def parse_records(records: DataFrame, schema: T.StructType | None = EXPORT_SCHEM
     header's: file_name, line_no, field_count, expected_count, raw_text.
     Without a schema, every header column of the first file is read as text.
     """
-    tokens = records.withColumn("_fields", split_fields(F.col("text")))
+    tokens = materialize(records.withColumn("_fields", split_fields(F.col("text"))))
     headers = tokens.where("is_header").select(
         "file_name", F.transform("_fields", lambda t: unquote_expr(t)).alias("_header")
     )
