@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 100 halvings of [0, 1] leave an interval below 1e-30, so even quantiles
-# near 1e-20 come out to better than 1e-9 relative.
-BISECTION_STEPS = 100
+# Bisection starts from mean +/- 7 standard deviations (clipped to [0, 1]).
+# By Chebyshev's inequality the 2.5% and 97.5% quantiles lie within 6.33
+# standard deviations of the mean, so the bracket always holds them; 64
+# halvings then leave an interval below 1e-18 standard deviations, far
+# inside 1e-9 relative for any Beta quantile between those levels.
+BISECTION_STEPS = 64
+BRACKET_SDS = 7.0
 
 
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:
@@ -28,7 +32,11 @@ def regularized_beta(x: Column, a: Column, b: Column) -> Column:
 
 
 def beta_quantile(p: float, a: Column, b: Column, steps: int = BISECTION_STEPS) -> Column:
-    """The x in [0, 1] with I_x(a, b) = p; null when a or b is null or not positive."""
+    """The x in [0, 1] with I_x(a, b) = p; null when a or b is null or not positive.
+
+    The bracket argument holds for 0.025 <= p <= 0.975; other levels start
+    from [0, 1].
+    """
 
     def step(acc: Column, _i: Column) -> Column:
         mid = (acc["lo"] + acc["hi"]) / 2.0
@@ -37,7 +45,14 @@ def beta_quantile(p: float, a: Column, b: Column, steps: int = BISECTION_STEPS)
             F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
         )
 
-    start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
+    if 0.025 <= p <= 0.975:
+        mean = a / (a + b)
+        sd = F.sqrt(a * b / ((a + b) * (a + b) * (a + b + F.lit(1.0))))
+        lo = F.greatest(F.lit(0.0), mean - F.lit(BRACKET_SDS) * sd)
+        hi = F.least(F.lit(1.0), mean + F.lit(BRACKET_SDS) * sd)
+    else:
+        lo, hi = F.lit(0.0), F.lit(1.0)
+    start = F.struct(lo.cast("double").alias("lo"), hi.cast("double").alias("hi"))
     quantile = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: (acc["lo"] + acc["hi"]) / 2.0)
     valid = a.isNotNull() & b.isNotNull() & (a > 0) & (b > 0)
     return F.when(valid, quantile)

@@ -112,3 +112,29 @@ def risk_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     users = tables.users(spark, data_dir)
     rates = bayes.rate_by_group(users, F.lower(F.trim(F.col("segment"))), alpha=PRIOR_ALPHA, beta=PRIOR_BETA)
     return rates.withColumnRenamed("group_key", "segment_key")
+
+
+def merchant_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant: transactions, fraud-flagged transactions, and the
+    posterior fraud rate with 95% bounds under a Beta(1, 99) prior.
+
+    Counts use the latest version of each transaction; rows without a fraud
+    flag are left out. Merchant names are compared after trimming spaces and
+    lower-casing, so spelling variants of one merchant pool their rows.
+    Popular merchants are no problem for the grouping: it aggregates map-side.
+    """
+    from riskloom.operators import rollups
+
+    latest = rollups.latest_transactions(tables.transactions(spark, data_dir))
+    flagged = latest.where(F.col("is_fraud").isNotNull()).withColumn("is_fraud_risk", F.col("is_fraud") == 1)
+    rates = bayes.rate_by_group(flagged, F.lower(F.trim(F.col("merchant"))), alpha=PRIOR_ALPHA, beta=PRIOR_BETA)
+    return rates.select(
+        F.col("group_key").alias("merchant_key"),
+        F.col("users").alias("transactions"),
+        F.col("risky_users").alias("fraud_transactions"),
+        "posterior_alpha",
+        "posterior_beta",
+        "posterior_mean",
+        "ci_lower",
+        "ci_upper",
+    )
