@@ -16,9 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import EXACT_SUM_TYPE, decimal_to_double, nan_to_null
+from riskloom.operators.joins import materialize
 from riskloom.sources import sinks
 
 STATE_COLUMNS = ["user_id", "annual_income", "is_fraud_risk", "spent", "txn_count", "fraud_flags", "cost", "visit_count"]
+STATE_SCHEMA = (
+    "user_id bigint, annual_income double, is_fraud_risk boolean, spent decimal(38,6), "
+    "txn_count bigint, fraud_flags bigint, cost decimal(38,6), visit_count bigint"
+)
 OUTPUT_COLUMNS = ["user_id", "annual_income", "is_fraud_risk", "total_spent", "txn_count", "fraud_flags", "total_hospital_cost", "visit_count"]
 
 
@@ -113,38 +118,100 @@ def _tag(batch_id: str) -> str:
     return batch_id
 
 
+MANIFEST = "manifest"
+MANIFEST_MARKER = f"{MANIFEST}/_SUCCESS"
+# Reading up to 32 bucket folders needs no distributed file listing; raise the
+# bucket count for stores of many millions of users so each bucket stays a few
+# hundred megabytes.
+DEFAULT_BUCKETS = 32
+
+
 class FeatureStore:
-    """A versioned feature store below ``path``; each version is tagged with
-    the batch it applied."""
+    """A versioned feature store below ``path``, bucketed by a hash of user_id.
+
+    Each version folder holds the buckets it rewrote (``data/bucket=<b>``) and
+    a manifest naming, for every bucket, the folder holding its current rows.
+    A merge reads and rewrites only the buckets its users fall in; the other
+    buckets are carried by reference. A version counts once its manifest is
+    committed, and it is tagged with the batch it applied, so a replayed batch
+    is recognised and skipped.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path
+        self.buckets = buckets
 
-    def exists(self) -> bool:
-        return bool(sinks.committed_versions(self.spark, self.path))
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col("user_id")), F.lit(self.buckets)).cast("int")
 
-    def state(self) -> DataFrame:
-        return sinks.read_versioned(self.spark, self.path)
+    def _manifest(self) -> dict[int, str]:
+        latest = sinks.latest_version_path(self.spark, self.path, MANIFEST_MARKER)
+        if latest is None:
+            return {}
+        # One row per bucket: bounded by the bucket count.
+        return {r["bucket"]: r["data"] for r in self.spark.read.parquet(f"{latest}/{MANIFEST}").collect()}
+
+    def exists(self) -> bool:
+        return bool(sinks.committed_versions(self.spark, self.path, MANIFEST_MARKER))
 
     def applied(self, batch_id: str) -> bool:
-        return _tag(batch_id) in sinks.committed_tags(self.spark, self.path)
+        return _tag(batch_id) in sinks.committed_tags(self.spark, self.path, MANIFEST_MARKER)
 
-    def initialise(self, state: DataFrame, batch_id: str = "initial") -> None:
-        if not self.applied(batch_id):
-            sinks.write_versioned(self.spark, state, self.path, _tag(batch_id))
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*folders)
 
-    def merge(self, batch_id: str, transactions: DataFrame | None = None, visits: DataFrame | None = None) -> bool:
-        """Apply one batch of new facts; returns False when it was applied before."""
+    def state(self) -> DataFrame:
+        return self._read(sorted(self._manifest().values()))
+
+    def _commit(self, batch_id: str, rows: DataFrame, manifest: dict[int, str], buckets: list[int]) -> None:
+        version = sinks.next_version_path(self.spark, self.path, _tag(batch_id))
+        # Each bucket is written by one task, so it lands as one file, not one per input partition.
+        bucketed = rows.withColumn("bucket", self._bucket())
+        bucketed.repartition("bucket").write.partitionBy("bucket").mode("errorifexists").parquet(f"{version}/data")
+        updated = dict(manifest)
+        updated.update({b: f"{version}/data/bucket={b}" for b in buckets})
+        entries = self.spark.createDataFrame(sorted(updated.items()), "bucket int, data string")
+        entries.coalesce(1).write.mode("errorifexists").parquet(f"{version}/{MANIFEST}")
+
+    def initialise(self, state: DataFrame, batch_id: str = "initial") -> None:
+        """Write the first version from a full state table (once per batch id)."""
+        if self.applied(batch_id):
+            return
+        # One row per bucket that holds users.
+        buckets = [r["b"] for r in state.select(self._bucket().alias("b")).distinct().collect()]
+        self._commit(batch_id, state.select(*STATE_COLUMNS), {}, buckets)
+
+    def update(self, batch_id: str, changed_users: DataFrame, transform) -> bool:
+        """Rewrite the buckets holding ``changed_users`` (a user_id column) with
+        ``transform(rows_of_those_buckets)``; False when the batch was applied before."""
         if self.applied(batch_id):
             return False
-        updated = apply_delta(
-            self.state(),
-            transaction_delta(transactions) if transactions is not None else None,
-            visit_delta(visits) if visits is not None else None,
+        manifest = self._manifest()
+        # Distinct bucket numbers: at most the bucket count.
+        touched = sorted(
+            b for b in (r["b"] for r in changed_users.select(self._bucket().alias("b")).distinct().collect()) if b in manifest
         )
-        sinks.write_versioned(self.spark, updated, self.path, _tag(batch_id))
+        if touched:
+            rows = transform(self._read([manifest[b] for b in touched]))
+            self._commit(batch_id, rows.select(*STATE_COLUMNS), manifest, touched)
+        else:
+            self._commit(batch_id, self.spark.createDataFrame([], STATE_SCHEMA), manifest, [])
         return True
 
+    def merge(self, batch_id: str, transactions: DataFrame | None = None, visits: DataFrame | None = None) -> bool:
+        """Add one batch of new facts; returns False when it was applied before."""
+        if self.applied(batch_id):
+            return False
+        txn = materialize(transaction_delta(transactions)) if transactions is not None else None
+        vis = materialize(visit_delta(visits)) if visits is not None else None
+        changed = [d.select("user_id") for d in (txn, vis) if d is not None]
+        if not changed:
+            return False
+        users = changed[0] if len(changed) == 1 else changed[0].unionByName(changed[1])
+        return self.update(batch_id, users, lambda rows: apply_delta(rows, txn, vis))
+
     def features(self) -> DataFrame:
         return as_features(self.state())

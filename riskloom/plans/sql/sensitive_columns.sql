@@ -1,5 +1,5 @@
 -- Keyword audit of the column names of the three raw tables.
-SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS ordinal,
+SELECT DISTINCT table_name, column_name, CAST(ordinal_position AS INTEGER) AS ordinal,
        keyword IS NOT NULL AS is_sensitive, keyword
 FROM (
   SELECT table_name, column_name, ordinal_position,

@@ -42,7 +42,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _listed_versions(spark: SparkSession, table_path: str) -> list[tuple[int, str | None, bool]]:
+def _listed_versions(spark: SparkSession, table_path: str, marker: str = "_SUCCESS") -> list[tuple[int, str | None, bool]]:
+    """(number, tag, committed) of every version folder; a version is committed
+    once ``marker`` (a path inside its folder) exists."""
     fs, root = _fs(spark, table_path)
     if not fs.exists(root):
         return []
@@ -51,19 +53,35 @@ def _listed_versions(spark: SparkSession, table_path: str) -> list[tuple[int, st
     for status in fs.listStatus(root):
         match = VERSION_PATTERN.match(status.getPath().getName())
         if match:
-            done = bool(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")))
+            done = bool(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)))
             found.append((int(match.group(1)), match.group(2), done))
     return sorted(found)
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+def committed_versions(spark: SparkSession, table_path: str, marker: str = "_SUCCESS") -> list[int]:
     """Version numbers of the store at ``table_path`` whose write completed."""
-    return [n for n, _, done in _listed_versions(spark, table_path) if done]
+    return [n for n, _, done in _listed_versions(spark, table_path, marker) if done]
 
 
-def committed_tags(spark: SparkSession, table_path: str) -> set[str]:
+def committed_tags(spark: SparkSession, table_path: str, marker: str = "_SUCCESS") -> set[str]:
     """Tags of the committed versions: what each committed write applied."""
-    return {tag for _, tag, done in _listed_versions(spark, table_path) if done and tag}
+    return {tag for _, tag, done in _listed_versions(spark, table_path, marker) if done and tag}
+
+
+def next_version_path(spark: SparkSession, table_path: str, tag: str | None = None) -> str:
+    """Folder for the next version of the store (not yet committed)."""
+    taken = [n for n, _, _ in _listed_versions(spark, table_path)]
+    number = max(taken + [0]) + 1
+    return f"{table_path}/v{number:08d}" + (f"-{tag}" if tag else "")
+
+
+def latest_version_path(spark: SparkSession, table_path: str, marker: str = "_SUCCESS") -> str | None:
+    """Folder of the newest committed version, or None."""
+    done = [(n, tag) for n, tag, ok in _listed_versions(spark, table_path, marker) if ok]
+    if not done:
+        return None
+    n, tag = done[-1]
+    return f"{table_path}/v{n:08d}" + (f"-{tag}" if tag else "")
 
 
 def _version_path(spark: SparkSession, table_path: str, number: int) -> str:
@@ -94,8 +112,6 @@ def write_versioned(spark: SparkSession, df: DataFrame, table_path: str, tag: st
     ``tag`` names what the version applied (say, a batch id); committing the
     version and recording the tag are one step. Assumes one writer per store.
     """
-    taken = [n for n, _, _ in _listed_versions(spark, table_path)]
-    number = max(taken + [0]) + 1
-    path = f"{table_path}/v{number:08d}" + (f"-{tag}" if tag else "")
+    path = next_version_path(spark, table_path, tag)
     df.write.mode("errorifexists").parquet(path)
     return path

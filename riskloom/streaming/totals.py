@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import EXACT_SUM_TYPE, decimal_to_double, nan_to_null, round_half_away
 from riskloom.operators import bayes, cohorts
 from riskloom.operators.incremental import FeatureStore, as_features
+from riskloom.operators.joins import materialize
 from riskloom.sources import sinks, tables
 from riskloom.streaming.common import latest_per_key, read_batches, run_until_caught_up, table_stream, use_disk_state, write_batch
 
@@ -148,9 +149,8 @@ def feature_table_stream(spark: SparkSession, landing_dir: str, profiles_dir: st
     store.initialise(_zero_state(tables.users(spark, profiles_dir)), "initial")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if not store.applied(tag):
-            sinks.write_versioned(spark, replace_measures(store.state(), batch), store.path, tag)
+        changed = materialize(batch)
+        store.update(f"batch-{batch_id}", changed.select("user_id"), lambda rows: replace_measures(rows, changed))
         if after_merge is not None:
             after_merge(store, batch_id)
 

@@ -318,3 +318,23 @@ def test_rate_by_group_bounds_bracket_the_mean(spark):
     assert (retail["users"], retail["risky_users"], retail["posterior_alpha"], retail["posterior_beta"]) == (43, 3, 4.0, 139.0)
     for r in got.values():
         assert r["ci_lower"] < r["posterior_mean"] < r["ci_upper"]
+
+
+def test_feature_store_rewrites_only_touched_buckets(spark, small_tables, out_dir):
+    import os
+
+    from riskloom.operators.incremental import FeatureStore, initial_state
+
+    users, txns, visits = small_tables
+    store = FeatureStore(spark, f"{out_dir}/store", buckets=16)
+    store.initialise(initial_state(users, txns.where("user_id <> 1 or user_id is null"), visits))
+    late = txns.where("user_id = 1")
+    assert store.merge("late-1", transactions=late) is True
+    assert store.merge("late-1", transactions=late) is False
+    versions = sorted(os.listdir(f"{out_dir}/store"))
+    assert versions == ["v00000001-initial", "v00000002-late-1"]
+    rewritten = [d for d in os.listdir(f"{out_dir}/store/{versions[1]}/data") if d.startswith("bucket=")]
+    assert len(rewritten) == 1
+    got = {r["user_id"]: (r["total_spent"], r["txn_count"], r["fraud_flags"]) for r in store.features().collect()}
+    full = {r["user_id"]: (r["total_spent"], r["txn_count"], r["fraud_flags"]) for r in features.build_feature_table(users, txns, visits).collect()}
+    assert got == full
