@@ -36,11 +36,12 @@ def visit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the feature table, write it as Parquet (replacing an earlier one at
-    ``output_dir``) and return the written table."""
+    """Build the feature table and write it as the next version of the
+    versioned table ``<output_dir>/feature_table``: readers of the store see
+    the new build in place of the earlier one, which is kept, not deleted."""
     out = output_dir or run_dir(spark, "feature_table")
-    path = sinks.write_parquet(feature_frame(spark, data_dir), f"{out}/feature_table")
-    return spark.read.parquet(path)
+    sinks.write_versioned(spark, feature_frame(spark, data_dir), f"{out}/feature_table")
+    return sinks.read_versioned(spark, f"{out}/feature_table")
 
 
 def cohort_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ The versioned store never exposes a partly written table: each write goes to
 a new version folder, and a version counts only once Spark's job commit has
 written its ``_SUCCESS`` marker. Readers take the newest committed version.
 Older versions are kept; removing them is left to the owner of the store.
+Plain writes refuse to replace an existing path, so no job deletes data it
+did not write in the same run.
 """
 
 from __future__ import annotations
@@ -16,12 +18,13 @@ from pyspark.sql import types as T
 VERSION_PATTERN = re.compile(r"^v(\d{8})(?:-([A-Za-z0-9_.=-]+))?$")
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write Parquet; by default an existing path is an error, never deleted."""
     df.write.mode(mode).parquet(path)
     return path
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = True) -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = True) -> str:
     """Write CSV with a header; text is quoted where needed and quotes are doubled.
 
     ``single_file`` coalesces to one partition and is meant for small reports only.

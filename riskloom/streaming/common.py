@@ -38,8 +38,16 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a replay of the batch overwrites them."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id:012d}")
+    """Write one micro-batch's rows once.
+
+    A replayed batch whose output is already committed is skipped; an attempt
+    that stopped before committing left only its own uncommitted files, which
+    the new attempt replaces.
+    """
+    path = f"{folder}/batch_id={batch_id:012d}"
+    if sinks.path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("overwrite").parquet(path)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

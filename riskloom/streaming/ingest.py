@@ -30,7 +30,7 @@ def secure_ingest_stream(spark: SparkSession, landing_dir: str, out: str) -> Dat
         masked = mask_export(rows).persist()
         payload = [c for c in masked.columns if c not in ("file_name", "line_no")]
         for name in sorted(files):
-            masked.where(F.col("file_name") == name).select(*payload).write.mode("overwrite").parquet(f"{out}/tables/{secured_name(name)}")
+            write_batch(masked.where(F.col("file_name") == name).select(*payload), f"{out}/tables/{secured_name(name)}", batch_id)
         write_batch(masked, f"{out}/rows", batch_id)
         write_batch(rejects, f"{out}/quarantine", batch_id)
         write_batch(spark.createDataFrame([(f,) for f in files], "file_name string"), ledger, batch_id)
