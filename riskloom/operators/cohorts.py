@@ -50,3 +50,25 @@ def trial_counts(cohorts: DataFrame, by: list[str] | None = None, label: str = "
         F.coalesce(F.sum(F.when(F.col(label), F.col(users)).otherwise(0)), F.lit(0)).cast("long").alias("successes"),
     )
     return agg.select(*keys, "trials", "successes", (F.col("trials") - F.col("successes")).alias("failures"))
+
+
+# The cohort comparison as SQL over a written feature table; ``{table}`` is a
+# Parquet path. Catalyst plans it like the DataFrame version: only the four
+# columns it names are read from the files.
+COHORT_SUMMARY_SQL = """
+SELECT is_fraud_risk,
+       COUNT(*) AS total_users,
+       round(CAST(CAST(SUM(CAST(annual_income AS DECIMAL(38, 6))) AS STRING) AS DOUBLE) / COUNT(*) * 100) / 100 AS avg_income,
+       round(CAST(CAST(SUM(CAST(total_hospital_cost AS DECIMAL(38, 6))) AS STRING) AS DOUBLE) / COUNT(*) * 100) / 100 AS avg_hospital_cost,
+       SUM(fraud_flags) AS total_txn_fraud_flags
+FROM parquet.`{table}`
+GROUP BY is_fraud_risk
+ORDER BY is_fraud_risk DESC
+"""
+
+
+def cohort_summary_sql(spark, feature_table_path: str) -> DataFrame:
+    """Run the cohort comparison in Spark SQL directly on a Parquet feature table."""
+    if "`" in feature_table_path:
+        raise ValueError("the table path may not contain a backtick")
+    return spark.sql(COHORT_SUMMARY_SQL.format(table=feature_table_path))

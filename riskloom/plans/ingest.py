@@ -78,6 +78,14 @@ def secure_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return masked.drop("file_name", "line_no")
 
 
+def secure_ingest_files(spark: SparkSession, landing_folder: str, output_dir: str | None = None, first_only: bool = False) -> DataFrame:
+    """Mask and write the CSV export files found in a landing folder (all of
+    them, or only the first by name), one secured table per file."""
+    out = output_dir or run_dir(spark, "secure_ingest_files")
+    masked = _ingest(spark, landing.lines_from_files(spark, landing_folder), out, first_only=first_only)
+    return masked.drop("file_name", "line_no") if first_only else masked
+
+
 def secure_ingest_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mask every export file and write each as its own secured table, in name order."""
     out = output_dir or run_dir(spark, "secure_ingest_all")

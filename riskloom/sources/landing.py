@@ -48,6 +48,22 @@ class NoCsvFileError(FileNotFoundError):
     """Raised when ingestion finds no landed file ending in .csv."""
 
 
+def lines_from_files(spark, folder: str, glob: str = "*") -> DataFrame:
+    """Landed files of ``folder`` as (file_name, line_no, line), UTF-8 decoded.
+
+    Each file is read whole by one task, as any CSV with quoted line breaks
+    must be; line endings (LF or CRLF) are removed and a final line break adds
+    no empty line. Names starting with "_" or "." are skipped, as Spark does.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    text = F.decode(F.col("content"), "UTF-8")
+    text = F.regexp_replace(text, "\r?\n$", "")
+    return files.select(
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+        F.posexplode(F.split(text, "\r?\n", -1)).alias("_pos", "line"),
+    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+
+
 def csv_lines(lines: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
     """Lines of the files whose name ends in ``suffix`` exactly (case-sensitive, untrimmed)."""
     return lines.where(F.col("file_name").endswith(suffix))

@@ -338,3 +338,37 @@ def test_feature_store_rewrites_only_touched_buckets(spark, small_tables, out_di
     got = {r["user_id"]: (r["total_spent"], r["txn_count"], r["fraud_flags"]) for r in store.features().collect()}
     full = {r["user_id"]: (r["total_spent"], r["txn_count"], r["fraud_flags"]) for r in features.build_feature_table(users, txns, visits).collect()}
     assert got == full
+
+
+def test_ingest_from_csv_files(spark, tmp_path):
+    from riskloom.plans.ingest import secure_ingest_files
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Made-up export files for the test.
+    (folder / "b_export.csv").write_text(HEADER + "\r\n" + '5,"Lee, Ann",a@x.example,NA,0005,Van,2.5e3,True,"x\r\ny"\r\n9,Bad\r\n', encoding="utf-8")
+    (folder / "a_export.csv").write_text(HEADER + "\n", encoding="utf-8")
+    (folder / "c_export.CSV").write_text(HEADER + "\n1,x,y,z,0,c,1,True,\n", encoding="utf-8")
+    lines = landing.lines_from_files(spark, str(folder))
+    assert sorted(tuple(r) for r in landing.discover_files(lines).collect()) == [("a_export.csv", 1, True, 1), ("b_export.csv", 2, False, 4)]
+    rows = secure_ingest_files(spark, str(folder), str(tmp_path / "out")).collect()
+    assert len(rows) == 1
+    row = rows[0]
+    assert row["full_name"] == "Lee, Ann" and row["notes"] == "x\ny" and row["PHONE_NO"] is None and row["annual_income"] == 2500.0
+    import hashlib
+
+    assert row["user_id"] == hashlib.sha256(b"5").hexdigest()
+    import os
+
+    assert sorted(d for d in os.listdir(tmp_path / "out") if d.startswith("secured_")) == [
+        "secured_a_export.parquet",
+        "secured_b_export.parquet",
+    ]
+
+
+def test_cohort_summary_sql_on_parquet(spark, small_tables, tmp_path):
+    users, txns, visits = small_tables
+    path = str(tmp_path / "features")
+    features.build_feature_table(users, txns, visits).write.parquet(path)
+    got = [tuple(r) for r in cohorts.cohort_summary_sql(spark, path).collect()]
+    assert got == [(True, 1, 30000.0, 0.0, 1), (False, 3, 20000.0, 100.0, 1)]
