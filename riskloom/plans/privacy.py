@@ -51,7 +51,8 @@ def _masked_inputs(spark: SparkSession, data_dir: str, out: str) -> dict[str, Da
 def masked_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mask first, then build the feature table on hashed user ids; written as Parquet."""
     out = output_dir or run_dir(spark, "masked_feature_table")
-    masked = _masked_inputs(spark, data_dir, out)
+    # Masking is a projection inside the same plan, ahead of every aggregation.
+    masked = {name: masking.mask_sensitive(tables.read_table(spark, data_dir, name), name) for name in RAW_TABLES}
     built = features.build_feature_table(
         masked["user_profiles"], masked["card_transactions"], masked["hospital_visits"]
     ).select(

@@ -124,8 +124,6 @@ def merchant_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     lower-casing, so spelling variants of one merchant pool their rows.
     Popular merchants are no problem for the grouping: it aggregates map-side.
     """
-    from riskloom.operators import rollups
-
     latest = rollups.latest_transactions(tables.transactions(spark, data_dir))
     flagged = latest.where(F.col("is_fraud").isNotNull()).withColumn("is_fraud_risk", F.col("is_fraud") == 1)
     rates = bayes.rate_by_group(flagged, F.lower(F.trim(F.col("merchant"))), alpha=PRIOR_ALPHA, beta=PRIOR_BETA)
