@@ -37,6 +37,8 @@ WITH features AS (
 trials AS (
   SELECT CAST(COUNT(*) AS DOUBLE) AS n, CAST(COUNT(*) FILTER (WHERE is_fraud_risk) AS DOUBLE) AS s FROM features
 )
-SELECT 1.0 AS prior_alpha, 99.0 AS prior_beta, 1.0 + s AS posterior_alpha, 99.0 + n - s AS posterior_beta,
-       1.0 / (1.0 + 99.0) AS prior_mean, (1.0 + s) / ((1.0 + s) + (99.0 + n - s)) AS posterior_mean
+SELECT CAST(1 AS DOUBLE) AS prior_alpha, CAST(99 AS DOUBLE) AS prior_beta,
+       CAST(1 AS DOUBLE) + s AS posterior_alpha, CAST(99 AS DOUBLE) + n - s AS posterior_beta,
+       CAST(1 AS DOUBLE) / CAST(100 AS DOUBLE) AS prior_mean,
+       (CAST(1 AS DOUBLE) + s) / ((CAST(1 AS DOUBLE) + s) + (CAST(99 AS DOUBLE) + n - s)) AS posterior_mean
 FROM trials

@@ -63,9 +63,34 @@ def same(a, b, rel=1e-9) -> bool:
     return a == b
 
 
+def duck_type(data_type) -> str:
+    """DuckDB's name for a Spark type."""
+    from pyspark.sql import types as T
+
+    simple = {
+        T.LongType: "BIGINT",
+        T.IntegerType: "INTEGER",
+        T.DoubleType: "DOUBLE",
+        T.StringType: "VARCHAR",
+        T.BooleanType: "BOOLEAN",
+        T.DateType: "DATE",
+        T.TimestampType: "TIMESTAMP WITH TIME ZONE",
+    }
+    for spark_type, name in simple.items():
+        if isinstance(data_type, spark_type):
+            return name
+    if isinstance(data_type, T.ArrayType):
+        return duck_type(data_type.elementType) + "[]"
+    if isinstance(data_type, T.StructType):
+        return "STRUCT(" + ", ".join(f"{f.name} {duck_type(f.dataType)}" for f in data_type.fields) + ")"
+    return data_type.simpleString()
+
+
 def assert_same_rows(spark_df, con, sql, rel=1e-9):
     expected_rel = con.sql(sql)
     expected_cols = expected_rel.columns
+    got_types = [duck_type(f.dataType) for f in spark_df.schema.fields]
+    assert got_types == [str(t) for t in expected_rel.types], (got_types, [str(t) for t in expected_rel.types])
     expected = [tuple(normalize(v) for v in r) for r in expected_rel.fetchall()]
     assert spark_df.columns == expected_cols, (spark_df.columns, expected_cols)
     got = [tuple(normalize(v) for v in r) for r in spark_df.collect()]
