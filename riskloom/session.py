@@ -53,8 +53,13 @@ def work_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_KEY} is not set; name a shared folder (HDFS, object store) for job outputs"
         )
     folder = tempfile.mkdtemp(prefix="riskloom-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
     spark.sparkContext.setCheckpointDir(folder)
+    try:
+        spark.conf.set(CHECKPOINT_KEY, folder)
+    except Exception:
+        # Some versions refuse to change core settings at run time; the
+        # context's checkpoint folder set above is then what later calls find.
+        pass
     return folder
 
 
