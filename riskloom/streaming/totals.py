@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.functions.numeric import EXACT_SUM_TYPE, decimal_to_double, nan_to_null, round_half_away
 from riskloom.operators import bayes, cohorts
@@ -73,11 +74,20 @@ def _run_totals(spark: SparkSession, facts: DataFrame, out: str, name: str, on_b
     return changes
 
 
-def _current_totals(spark: SparkSession, changes: str) -> DataFrame:
-    schema = "user_id long, spent decimal(38,6), txn_count long, fraud_flags long, cost decimal(38,6), visit_count long"
-    from pyspark.sql.types import _parse_datatype_string
+TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("spent", T.DecimalType(38, 6)),
+        T.StructField("txn_count", T.LongType()),
+        T.StructField("fraud_flags", T.LongType()),
+        T.StructField("cost", T.DecimalType(38, 6)),
+        T.StructField("visit_count", T.LongType()),
+    ]
+)
+
 
-    return latest_per_key(read_batches(spark, changes, _parse_datatype_string(schema)), ["user_id"])
+def _current_totals(spark: SparkSession, changes: str) -> DataFrame:
+    return latest_per_key(read_batches(spark, changes, TOTALS_SCHEMA), ["user_id"])
 
 
 def transaction_rollup_stream(spark: SparkSession, landing_dir: str, out: str) -> DataFrame:
