@@ -56,7 +56,7 @@ def _ingest(spark: SparkSession, lines: DataFrame, out: str, first_only: bool) -
     landing.require_files(files)
     if first_only:
         files = files.where("is_first")
-    chosen = lines.join(F.broadcast(files.select("file_name")), "file_name", "left_semi")
+    chosen = lines.join(files.select("file_name"), "file_name", "left_semi")
     rows, rejects = landing.read_exports(chosen)
     sinks.write_parquet(rejects, f"{out}/quarantine")
     masked = materialize(mask_export(rows))

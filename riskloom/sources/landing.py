@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from riskloom.operators.joins import materialize
+from riskloom.operators.ranking import global_row_number
 
 CSV_SUFFIX = ".csv"
 # Lines per chunk of the parity scan; bounds the rows one window task sorts.
@@ -73,9 +74,10 @@ def discover_files(lines: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
     """One row per export file: file_rank in code-point order of the name,
     is_first for rank 1, and line_count (blank lines included)."""
     per_file = csv_lines(lines, suffix).groupBy("file_name").agg(F.count(F.lit(1)).alias("line_count"))
-    # One row per landed file: file metadata, not data rows, so one ordered window suffices.
-    ranked = per_file.withColumn("file_rank", F.row_number().over(Window.orderBy("file_name")).cast("int"))
-    return ranked.select("file_name", "file_rank", (F.col("file_rank") == 1).alias("is_first"), "line_count")
+    ranked = global_row_number(per_file, [F.col("file_name")], name="_rank")
+    return ranked.select(
+        "file_name", F.col("_rank").cast("int").alias("file_rank"), (F.col("_rank") == 1).alias("is_first"), "line_count"
+    )
 
 
 def require_files(files: DataFrame) -> None:
@@ -109,10 +111,11 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     scored = scored.withColumn("_local_before", F.sum("_par").over(running) - F.col("_par"))
 
-    # Parity carried in from earlier chunks: one row per chunk of a file.
+    # Parity carried in from earlier chunks: one row per chunk of a file, far
+    # fewer rows than lines; adaptive execution broadcasts it once measured small.
     chunks = scored.groupBy("file_name", "_chunk").agg(F.sum("_par").alias("_chunk_par"))
     chunks = chunks.withColumn("_carry_par", F.coalesce(F.sum("_chunk_par").over(earlier), F.lit(0)))
-    scored = scored.join(F.broadcast(chunks.select("file_name", "_chunk", "_carry_par")), ["file_name", "_chunk"])
+    scored = scored.join(chunks.select("file_name", "_chunk", "_carry_par"), ["file_name", "_chunk"])
     opened = ((F.col("_local_before") + F.col("_carry_par")) % 2) == 1
     scored = (
         scored.select("file_name", "line_no", "line", "_par", "_chunk", opened.alias("_open"))
@@ -131,7 +134,7 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     chunk_starts = multi_lines.groupBy("file_name", "_chunk").agg(F.max(start_no).alias("_last_start"))
     chunk_starts = chunk_starts.withColumn("_carry_start", F.max("_last_start").over(earlier))
     multi = (
-        multi_lines.join(F.broadcast(chunk_starts.select("file_name", "_chunk", "_carry_start")), ["file_name", "_chunk"])
+        multi_lines.join(chunk_starts.select("file_name", "_chunk", "_carry_start"), ["file_name", "_chunk"])
         .withColumn("_record", F.coalesce(F.col("_start_here"), F.col("_carry_start")))
         .where(F.col("_record").isNotNull())
         .groupBy("file_name", "_record")
@@ -177,8 +180,8 @@ def parse_records(records: DataFrame, schema: T.StructType | None = EXPORT_SCHEM
         first = headers.orderBy("file_name").select("_header").first()
         names = list(first["_header"]) if first else []
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    # One row per file: bounded by the number of landed files, so broadcast.
-    body = tokens.where(~F.col("is_header")).join(F.broadcast(headers), "file_name")
+    # One row per file; adaptive execution broadcasts it when measured small.
+    body = tokens.where(~F.col("is_header")).join(headers, "file_name")
     field_count = F.size("_fields")
     expected = F.size("_header")
     rejects = body.where(field_count != expected).select(
