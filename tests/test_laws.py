@@ -128,3 +128,31 @@ def test_orphan_accounting(spark, data_dir):
     null_ids = known.where("transaction_id is null").count()
     assert report["card_transactions"]["kept_rows"] == counted + null_ids
     assert report["hospital_visits"]["kept_rows"] == features.agg(F.sum("visit_count")).first()[0]
+
+
+def test_late_arrival_report_against_python(spark, data_dir):
+    rows = tables.transactions(spark, data_dir).select("channel", "txn_at", "ingested_at").collect()
+    expected = {}
+    for r in rows:
+        delay = (r["ingested_at"] - r["txn_at"]).total_seconds() / 3600
+        n, late, worst = expected.get(r["channel"], (0, 0, float("-inf")))
+        expected[r["channel"]] = (n + 1, late + (delay > 24), max(worst, delay))
+    got = {r["channel"]: r for r in data_quality.late_arrival_report(spark, data_dir).collect()}
+    assert set(got) == set(expected)
+    for channel, (n, late, worst) in expected.items():
+        r = got[channel]
+        assert (r["transactions"], r["late_transactions"]) == (n, late)
+        assert r["max_delay_hours"] == pytest.approx(worst, rel=1e-12)
+        assert r["median_delay_hours"] <= r["p95_delay_hours"] <= r["max_delay_hours"]
+
+
+def test_merchant_rates_cover_every_flagged_latest_transaction(spark, data_dir):
+    from riskloom.operators import rollups
+
+    rates = risk_report.merchant_fraud_rates(spark, data_dir)
+    latest = rollups.latest_transactions(tables.transactions(spark, data_dir)).where("is_fraud is not null")
+    totals = rates.agg(F.sum("transactions"), F.sum("fraud_transactions")).first()
+    assert tuple(totals) == (latest.count(), latest.where("is_fraud = 1").count())
+    assert rates.select("merchant_key").distinct().count() == rates.count()
+    for r in rates.collect():
+        assert r["ci_lower"] < r["posterior_mean"] < r["ci_upper"]
