@@ -372,3 +372,20 @@ def test_cohort_summary_sql_on_parquet(spark, small_tables, tmp_path):
     features.build_feature_table(users, txns, visits).write.parquet(path)
     got = [tuple(r) for r in cohorts.cohort_summary_sql(spark, path).collect()]
     assert got == [(True, 1, 30000.0, 0.0, 1), (False, 3, 20000.0, 100.0, 1)]
+
+
+def test_ingest_fails_clearly_without_csv_files(spark, tmp_path):
+    from riskloom.plans.ingest import secure_ingest_files
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "notes.txt").write_text("not an export\n", encoding="utf-8")
+    (folder / "old_export.CSV").write_text(HEADER + "\n", encoding="utf-8")
+    with pytest.raises(landing.NoCsvFileError):
+        secure_ingest_files(spark, str(folder), str(tmp_path / "out"), first_only=True)
+
+
+def test_missing_leaderboard_counts_as_empty(spark, out_dir):
+    new = spark.createDataFrame([("m", 0.5, 0.0, 0.0)], schemas.LEADERBOARD)
+    rows = [tuple(r) for r in leaderboard.store_upsert(spark, f"{out_dir}/none-yet", new).collect()]
+    assert rows == [("m", 0.5, 0.0, 0.0)]
