@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import byte_bpe, packing, quality_rules
+from riskloom.llm import byte_bpe, line_dedup, ngram_join, packing, quality_rules, weighted_sampling
 from riskloom.llm.vocabularies import read_vocabulary
 from riskloom.sources.tables import read_table
 
@@ -25,6 +25,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.apply_rules(read_table(spark, data_dir, "documents"))
 
 
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, compared with half-edited copies and with the next document."""
+    return weighted_sampling.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests show that nothing is lost."""
     vocabulary = _vocabulary("byte_bpe_multi_50k.tiktoken")
@@ -42,3 +47,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     pieces = packing.cut_pieces(docs, _vocabulary("byte_bpe_50k.json"))
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are connected by a shingle similarity of 0.75 or more."""
+    return ngram_join.link_documents(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts of all documents with each repeated line kept once in the corpus."""
+    deduped = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return deduped.select("doc_id", "text", "removed_lines")
