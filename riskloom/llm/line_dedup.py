@@ -10,6 +10,8 @@ stays. Lines under ``MIN_WORDS`` words are too common to tell and always stay.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ from riskloom.operators.joins import broadcast_if_small, materialize
 MIN_WORDS = 5
 MIN_EDIT_SIMILARITY = 0.85
 BLOCKS = 4
+NOT_A_WORD = re.compile(r"[\x00-/:-@\[-`{-\x7f]+")
+ZEROS = dict.fromkeys(map(ord, "123456789"), "0")
 
 _LETTER = np.arange(256, dtype=np.uint8)
 _LETTER[65:91] += 32
@@ -79,19 +83,53 @@ def describe_lines(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
+def edit_similarity(a: list[str], b: list[str]) -> float:
+    """1 less the share of words to insert or delete to get from one to the other.
+
+    The longest common subsequence is found row by row, a whole row being one
+    integer, so very long lines stay cheap.
+    """
+    places: dict[str, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    full = (1 << len(a)) - 1
+    row = full
+    for word in b:
+        hits = row & places.get(word, 0)
+        row = (row + hits | row - hits) & full
+    common = len(a) - row.bit_count()
+    return 2 * common / (len(a) + len(b)) if a or b else 1.0
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of line keys whose texts are alike by edit distance."""
-    longer = F.greatest(F.length("text_a"), F.length("text_b"))
-    allowed = F.floor((1 - MIN_EDIT_SIMILARITY) * longer)
+
+    def run(batches):
+        for batch in batches:
+            both = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())
+            alike = [edit_similarity(a.split(), b.split()) >= MIN_EDIT_SIMILARITY for a, b in both]
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
     return (
         pairs.join(texts.select(F.col("key").alias("a"), F.col("line_text").alias("text_a")), "a")
         .join(texts.select(F.col("key").alias("b"), F.col("line_text").alias("text_b")), "b")
-        .filter(F.abs(F.length("text_a") - F.length("text_b")) <= allowed)
-        .filter(F.levenshtein("text_a", "text_b") <= allowed)
-        .select("a", "b")
+        .select("a", "b", "text_a", "text_b")
+        .mapInArrow(run, "a bigint, b bigint")
     )
 
 
+def _wanted_lines(batches):
+    """The plain words of the lines that ``wanted`` lists for each text."""
+    for batch in batches:
+        keys, found = [], []
+        for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
+            lines = text.split("\n")
+            for item in wanted:
+                keys.append(item["key"])
+                found.append(NOT_A_WORD.sub(" ", lines[item["line"]].lower().translate(ZEROS)))
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.string())], ["key", "line_text"])
+
+
 def link_lines(docs: DataFrame, distinct_lines: DataFrame) -> DataFrame:
     """Links between different lines that connect all similar ones sharing a block.
 
@@ -104,17 +142,13 @@ def link_lines(docs: DataFrame, distinct_lines: DataFrame) -> DataFrame:
         F.max_by("key", F.struct("n", "key")).alias("leader"), F.count("*").alias("size")
     )
     shared = materialize(dealt.join(leaders.filter("size > 1"), ["block", "value"]).select("block", "value", "key", "leader"))
-    positions = distinct_lines.join(shared.select("key").distinct(), "key").select(
-        "key", F.col("first.doc_id").alias("doc_id"), F.col("first.line").alias("line")
-    )
-    plain = F.regexp_replace(F.regexp_replace(F.lower("line_text"), "[0-9]", "0"), r"[\x00-/:-@\[-`{-\x7f]+", " ")
-    texts = materialize(
-        docs.select("doc_id", "text")
-        .join(broadcast_if_small(positions), "doc_id")
-        .select("key", F.get(F.split("text", "\n"), F.col("line")).alias("line_text"))
-        .select("key", plain.alias("line_text"))
-        .dropDuplicates(["key"])
+    wanted = (
+        distinct_lines.join(shared.select("key").distinct(), "key")
+        .groupBy(F.col("first.doc_id").alias("doc_id"))
+        .agg(F.collect_list(F.struct("key", "first.line")).alias("wanted"))
     )
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
+    texts = materialize(texts.mapInArrow(_wanted_lines, "key bigint, line_text string").dropDuplicates(["key"]))
     first = shared.filter("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
     links = materialize(_similar(first, texts))
     apart = shared.filter("key != leader").join(
