@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import byte_bpe, line_dedup, ngram_join, packing, quality_rules, weighted_sampling
+from riskloom.llm import byte_bpe, line_dedup, ngram_join, packing, personal_data, quality_rules, weighted_sampling
 from riskloom.llm.vocabularies import read_vocabulary
 from riskloom.sources.tables import read_table
 
@@ -58,3 +58,11 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Texts of all documents with each repeated line kept once in the corpus."""
     deduped = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return deduped.select("doc_id", "text", "removed_lines")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold e-mail and IP addresses, card and phone numbers."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans"
+    )
