@@ -11,10 +11,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import byte_bpe, line_dedup, ngram_join, packing, personal_data, quality_rules, weighted_sampling
+from riskloom.llm import (
+    byte_bpe,
+    line_dedup,
+    ngram_join,
+    packing,
+    personal_data,
+    quality_cnn,
+    quality_rules,
+    url_filter,
+    weighted_sampling,
+)
 from riskloom.llm.vocabularies import read_vocabulary
 from riskloom.sources.tables import read_table
 
+URL_RULES = (
+    url_filter.UrlRule("allow", "org/"),
+    url_filter.UrlRule("block", "example.org/es/"),
+    url_filter.UrlRule("block", "example.org/en/1"),
+    url_filter.UrlRule("allow", "com/fr/"),
+    url_filter.UrlRule("block", "com/de/"),
+)
+
 
 def _vocabulary(name: str) -> bytes:
     return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
@@ -66,3 +84,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans"
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality; a third of the ids is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_cnn.score_quality(docs, quality_cnn.fit_on_labels(docs, labels))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    )
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to allow by their URL, and the rule behind it where there is one."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
