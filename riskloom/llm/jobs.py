@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import (
+    backoff_lm,
     byte_bpe,
     line_dedup,
     ngram_join,
@@ -100,3 +101,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages to allow by their URL, and the rule behind it where there is one."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to a backoff model trained on six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return backoff_lm.score_texts(read_table(spark, data_dir, "documents"), held_out)
