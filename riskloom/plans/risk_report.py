@@ -84,7 +84,7 @@ def risk_posterior_from_features(spark: SparkSession, feature_df: DataFrame, out
     sinks.write_csv(summary, f"{out}/cohort_summary")
     summary = spark.read.schema(summary.schema).option("header", True).csv(f"{out}/cohort_summary")
     report = bayes.posterior_report(bayes.beta_posterior(cohorts.trial_counts(summary), PRIOR_ALPHA, PRIOR_BETA))
-    sinks.write_csv(report, f"{out}/posterior_report")
+    sinks.write_csv(report, f"{out}/posterior_report", quote_all=True)
     return summary, report
 
 

@@ -26,8 +26,9 @@ CSV_SUFFIX = ".csv"
 # Lines per chunk of the parity scan; bounds the rows one window task sorts.
 CHUNK_LINES = 65536
 NULL_TOKENS = ("NA",)
-# One field: a quoted run (quotes doubled inside) or any text up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its comma: a quoted run (quotes doubled inside) or any text up to the next comma.
+# Possessive groups keep long fields from exhausting the stack.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 # Columns of a user export, in header order, with the types they are read as.
 EXPORT_SCHEMA = T.StructType(
@@ -151,7 +152,7 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
 
 def split_fields(text: F.Column) -> F.Column:
     """Raw field tokens of a record, quotes still on."""
-    return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
 
 def _typed(value: F.Column, data_type: T.DataType) -> F.Column:

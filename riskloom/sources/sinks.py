@@ -24,13 +24,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = True) -> str:
-    """Write CSV with a header; text is quoted where needed and quotes are doubled.
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = True, quote_all: bool = False) -> str:
+    """Write CSV with a header; text is quoted where needed, or always with ``quote_all``, and quotes are doubled.
 
     ``single_file`` coalesces to one partition and is meant for small reports only.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", True).option("escape", '"').option("quoteAll", False).csv(path)
+    out.write.mode(mode).option("header", True).option("escape", '"').option("quoteAll", quote_all).csv(path)
     return path
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import schemas
+from riskloom.sources.sinks import path_exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,4 +42,7 @@ def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier model results; a missing table counts as empty, an unreadable one raises."""
+    if not path_exists(spark, table_path(data_dir, "leaderboard_history")):
+        return spark.createDataFrame([], schemas.TABLES["leaderboard_history"])
     return read_table(spark, data_dir, "leaderboard_history")

@@ -389,3 +389,19 @@ def test_missing_leaderboard_counts_as_empty(spark, out_dir):
     new = spark.createDataFrame([("m", 0.5, 0.0, 0.0)], schemas.LEADERBOARD)
     rows = [tuple(r) for r in leaderboard.store_upsert(spark, f"{out_dir}/none-yet", new).collect()]
     assert rows == [("m", 0.5, 0.0, 0.0)]
+
+
+def test_fields_keep_an_empty_first_one_and_very_long_ones(spark):
+    from riskloom.sources.landing import split_fields
+
+    long = "x" * 200_000  # made up for the test
+    rows = spark.createDataFrame([(",Ann,", 1), (f'a,"{long},""b""",c', 2)], "text string, n int").orderBy("n")
+    first, second = [r[0] for r in rows.select(split_fields(F.col("text"))).collect()]
+    assert first == ["", "Ann", ""]
+    assert second == ["a", f'"{long},""b"""', "c"]
+
+
+def test_missing_leaderboard_counts_as_empty(spark, out_dir):
+    from riskloom.sources import tables
+
+    assert tables.leaderboard_history(spark, out_dir).count() == 0
