@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from riskloom.operators import bayes, cohorts, features, rollups
 from riskloom.session import run_dir
@@ -137,3 +138,57 @@ def merchant_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "ci_lower",
         "ci_upper",
     )
+
+
+def channel_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud-flag rate with 95% bounds per payment channel and currency.
+
+    Only the latest version of a transaction counts. Where several rows share an
+    id's latest arrival, the id counts once in each group they fall in, and as
+    flagged there if any of them is.
+    """
+    versions = (
+        tables.transactions(spark, data_dir)
+        .where(F.col("transaction_id").isNotNull())
+        .groupBy(
+            "transaction_id",
+            F.lower(F.trim("channel")).alias("channel"),
+            F.upper(F.trim("currency")).alias("currency"),
+        )
+        .agg(F.max(F.struct("ingested_at", F.coalesce(F.col("is_fraud") == 1, F.lit(False)).alias("flagged"))).alias("last"))
+    )
+    newest = F.max("last.ingested_at").over(Window.partitionBy("transaction_id"))
+    latest = versions.withColumn("newest", newest).where(F.col("last.ingested_at") == F.col("newest"))
+    rates = bayes.rate_by_group(
+        latest.select(F.struct("channel", "currency").alias("group"), F.col("last.flagged").alias("is_fraud_risk")),
+        F.col("group"),
+        alpha=PRIOR_ALPHA,
+        beta=PRIOR_BETA,
+    )
+    return rates.select(
+        "group_key.channel",
+        "group_key.currency",
+        F.col("users").alias("transactions"),
+        F.col("risky_users").alias("flagged"),
+        (F.col("risky_users") / F.col("users")).alias("fraud_rate"),
+        "posterior_mean",
+        "ci_lower",
+        "ci_upper",
+    )
+
+
+def sql_on_parquet(
+    spark: SparkSession, data_dir: str, query: str = cohorts.COHORT_SUMMARY_SQL, table_path: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Answer a SQL query on a stored Parquet table and write the answer as CSV.
+
+    ``{table}`` in the query stands for the table's path. By default the feature
+    table is stored first, and risky users are compared with the rest.
+    """
+    out = output_dir or run_dir(spark, "sql_on_parquet")
+    if table_path is None:
+        table_path = sinks.write_versioned(spark, feature_frame(spark, data_dir), f"{out}/feature_table")
+    if "`" in table_path:
+        raise ValueError("the table path may not contain a backtick")
+    sinks.write_versioned_csv(spark, answer := spark.sql(query.format(table=table_path)), f"{out}/answer")
+    return answer

@@ -118,3 +118,8 @@ def write_versioned(spark: SparkSession, df: DataFrame, table_path: str, tag: st
     path = next_version_path(spark, table_path, tag)
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_versioned_csv(spark: SparkSession, df: DataFrame, table_path: str) -> str:
+    """Write a small report as CSV with a header, as the next version of the store."""
+    return write_csv(df, next_version_path(spark, table_path))

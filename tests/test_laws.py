@@ -156,3 +156,17 @@ def test_merchant_rates_cover_every_flagged_latest_transaction(spark, data_dir):
     assert rates.select("merchant_key").distinct().count() == rates.count()
     for r in rates.collect():
         assert r["ci_lower"] < r["posterior_mean"] < r["ci_upper"]
+
+
+def test_channel_rates_count_each_latest_transaction(spark, data_dir):
+    rows = risk_report.channel_fraud_rates(spark, data_dir).collect()
+    ids = tables.transactions(spark, data_dir).where("transaction_id is not null").select("transaction_id").distinct().count()
+    assert sum(r["transactions"] for r in rows) >= ids
+    assert len({(r["channel"], r["currency"]) for r in rows}) == len(rows)
+    assert all(r["ci_lower"] < r["posterior_mean"] < r["ci_upper"] for r in rows)
+
+
+def test_sql_on_parquet_equals_the_cohort_summary_and_runs_again(spark, data_dir, out_dir):
+    want = risk_report.cohort_summary(spark, data_dir).collect()
+    for _ in range(2):
+        assert risk_report.sql_on_parquet(spark, data_dir, output_dir=out_dir).collect() == want
