@@ -99,7 +99,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n_buckets = min(MAX_BUCKETS, docs.count() // BUCKET_ROWS + 1)
-    cuts = sorted(set(rows.approxQuantile("doc_id", [i / n_buckets for i in range(1, n_buckets)], 0.1 / n_buckets)))
+    shares = [i / n_buckets for i in range(1, n_buckets)]
+    cuts = sorted(set(rows.approxQuantile("doc_id", shares, 0.1 / n_buckets))) if shares else []
     bounds = F.array(*map(F.lit, cuts)).cast("array<double>")
     bucket = F.coalesce(F.size(F.filter(bounds, lambda cut: cut < F.col("doc_id"))), F.lit(0))
     firsts = sorted(
