@@ -58,7 +58,7 @@ def _pair(words: np.ndarray, histories: np.ndarray) -> np.ndarray:
 
 
 def count_words(training: DataFrame) -> DataFrame:
-    """``word`` (hash), ``total`` and ``histories``, an array of (``history``, ``n``)."""
+    """``word`` (hash), ``total`` and ``histories``, an array of 256 * count + history."""
 
     def run(batches):
         pairs, words, histories, counts = (np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
@@ -73,7 +73,7 @@ def count_words(training: DataFrame) -> DataFrame:
 
     counted = training.select("text").mapInArrow(run, "word bigint, history int, n bigint")
     pairs = counted.groupBy("word", "history").agg(F.sum("n").alias("n"))
-    return pairs.groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.struct("history", "n")).alias("histories"))
+    return pairs.groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.col("n") * 256 + F.col("history")).alias("histories"))
 
 
 class Backoff:
@@ -81,7 +81,8 @@ class Backoff:
 
     def __init__(self, table: DataFrame):
         self.total, self.kinds = table.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-        pairs = table.select("total", F.inline("histories"))
+        pairs = table.select("total", F.explode("histories").alias("h"))
+        pairs = pairs.select("total", (F.col("h") % 256).cast("int").alias("history"), F.shiftright("h", 8).alias("n"))
         self.factors, self.keep = self._discount(table.select(F.col("total").alias("n")), self.total)
         self.pair_factors, _ = self._discount(pairs.select("n"), self.total)
         discounted = F.col("n") * F.get(F.array(*map(F.lit, self.pair_factors.tolist())), F.least("n", F.lit(DISCOUNTED_COUNTS + 1)).cast("int"))
@@ -117,13 +118,17 @@ def _distinct_words(group: pa.Table) -> pa.Table:
     return pa.table({"slice": pa.array(np.full(len(words), group.column("slice")[0].as_py())), "word": pa.array(words)})
 
 
+def _ordered(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
 def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Values of the wanted keys; 0 for missing ones."""
+    """Values of the wanted keys, looked up in ordered ones; 0 for missing keys."""
     if not len(keys):
         return np.zeros(len(wanted), np.int64)
-    order = np.argsort(keys)
-    at = np.minimum(np.searchsorted(keys, wanted, sorter=order), len(keys) - 1)
-    return np.where(keys[order[at]] == wanted, values[order[at]], 0)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -154,8 +159,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
         flat = lists.flatten()
         sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-        pairs = _pair(np.repeat(words, sizes), flat.field("history").to_numpy().astype(np.int64))
-        pair_counts, out = flat.field("n").to_numpy(), []
+        flat = flat.to_numpy()
+        pairs, pair_counts, out = _pair(np.repeat(words, sizes), flat & 255), flat >> 8, []
+        words, totals = _ordered(words, totals)
+        pairs, pair_counts = _ordered(pairs, pair_counts)
         for part in text_slices(group.to_batches()):
             tokens, before, starts = _tokens(part.column("text"))
             n = _lookup(words, totals, tokens)

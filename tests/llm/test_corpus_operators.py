@@ -151,9 +151,9 @@ def test_language_model_is_a_distribution(spark, docs):
     table = backoff_lm.count_words(docs.withColumn("text", F.coalesce("text", F.lit(""))))
     model = backoff_lm.Backoff(table.cache())
     rows = table.collect()
-    for history in {h["history"] for r in rows for h in r["histories"]}:
+    for history in {h % 256 for r in rows for h in r["histories"]}:
         totals = np.array([*(r["total"] for r in rows), 0])
-        counts = np.array([*(sum(h["n"] for h in r["histories"] if h["history"] == history) for r in rows), 0])
+        counts = np.array([*(sum(h // 256 for h in r["histories"] if h % 256 == history) for r in rows), 0])
         shares = 10 ** model.log_shares(totals, counts, np.full(len(totals), history))
         assert abs(shares.sum() - 1) < 1e-6
 
