@@ -1,21 +1,23 @@
-"""Katz backoff language model over the words of a corpus.
+"""Katz backoff language model over pairs of words of a corpus.
 
-The history of a word is the last byte of the word before it, which tells
-languages and phrase ends apart and allows 257 histories at most. A word seen
-after a history has its Good-Turing discounted share there. The freed mass goes
-to the other words by their overall share, and in the same way from there to the
-one type of all unknown words. Both backoff weights are normalised exactly.
+A word seen after the word before it has its Good-Turing discounted share there.
+The freed mass goes to the other words by their overall share, and in the same
+way from there to the one type of all unknown words. Both backoff weights are
+normalised exactly.
 
-Counts are kept in a table partitioned by word, with a word's histories in one
-row. Texts are dealt into slices, and each slice is joined with the rows of its
-own words, so neither the table nor any word's occurrences ever meet in one task.
+Texts are dealt into slices. Each slice reports its distinct word pairs once,
+they are counted over the whole corpus, and only counts that differ from the
+slice's own go back to it. So neither the tables nor any word's occurrences ever
+meet in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import text_slices
@@ -23,93 +25,58 @@ from riskloom.llm.words import hash_words, mix
 from riskloom.session import run_dir
 
 DISCOUNTED_COUNTS = 5
-END_OF_TEXT = -1  # the token that closes a text
+TRUSTED = DISCOUNTED_COUNTS + 1  # counts from here on are not discounted
+END_OF_TEXT = -1  # the token that closes a text, and the history of the next text's first word
 GROUP_DOCUMENTS = 3000
 TABLE_PARTITIONS = 16
 _SPREAD = np.uint64(0xA0761D6478BD642F)
 
 
-def discounts(count_of_counts: dict[int, int]) -> np.ndarray:
-    """Factors for counts 0 to ``DISCOUNTED_COUNTS`` + 1; larger counts are trusted, as the last one is.
+def discounts(count_of_counts: Mapping[int, int]) -> list[float]:
+    """Factors for counts 0 to ``TRUSTED``; larger counts are trusted, as the last one is.
 
     Katz's Good-Turing factors, or 1 where the counts of counts don't allow them.
     """
-    n = [count_of_counts.get(r, 0) for r in range(DISCOUNTED_COUNTS + 2)]
-    factors = np.ones(DISCOUNTED_COUNTS + 2)
-    rest = (DISCOUNTED_COUNTS + 1) * n[-1] / n[1] if n[1] else 1.0
-    for r in range(1, DISCOUNTED_COUNTS + 1):
+    n = [count_of_counts.get(r, 0) for r in range(TRUSTED + 1)]
+    factors = [1.0] * (TRUSTED + 1)
+    rest = TRUSTED * n[-1] / n[1] if n[1] else 1.0
+    for r in range(1, TRUSTED):
         if n[r] and rest < 1:
             factor = ((r + 1) * n[r + 1] / (r * n[r]) - rest) / (1 - rest)
             factors[r] = factor if 0 < factor <= 1 else 1.0
     return factors
 
 
+def _discounted(count: Column, factors: list[float]) -> Column:
+    return count * F.get(F.array(*map(F.lit, factors)), F.least(count, F.lit(TRUSTED)).cast("int"))
+
+
+def _scale(total: Column, kept: Column) -> Column:
+    """Factor from discounted counts to shares that leaves one count's worth at least to unseen words."""
+    return F.least(F.lit(1.0), total / (total + 1) * total / kept) / total
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words (hashes) of all texts with their ends, the history of each, and where each text starts."""
+    """Words (hashes) of all texts with their ends, the token before each, and where texts start."""
     words = hash_words(texts)
-    ends = words.offsets[1:]
-    tokens = np.insert(words.hashes.view(np.int64), ends, END_OF_TEXT)
-    last = np.insert(words.letters[words.letter_offsets[1:] - 1].astype(np.int64), ends, 0)
-    return tokens, np.append(0, last[:-1])[: len(last)], words.offsets + np.arange(len(words.offsets))
+    tokens = np.insert(words.hashes.view(np.int64), words.offsets[1:], END_OF_TEXT)
+    before = np.append(END_OF_TEXT, tokens[:-1])[: len(tokens)]
+    return tokens, before, words.offsets + np.arange(len(words.offsets))
 
 
-def _pair(words: np.ndarray, histories: np.ndarray) -> np.ndarray:
-    return mix(words.view(np.uint64) ^ (histories.astype(np.uint64) + np.uint64(1)) * _SPREAD)
+def _pairs(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(words.view(np.uint64) ^ mix(histories.view(np.uint64) * _SPREAD)).view(np.int64)
 
 
 def count_words(training: DataFrame) -> DataFrame:
-    """``word`` (hash), ``total`` and ``histories``, an array of 256 * count + history."""
+    """``word`` (hash) and ``total`` over all texts."""
 
     def run(batches):
-        pairs, words, histories, counts = (np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
         for part in text_slices(batches):
-            tokens, before, _ = _tokens(part.column("text"))
-            found, first, n = np.unique(_pair(tokens, before), return_index=True, return_counts=True)
-            pairs, first_of, at = np.unique(np.append(pairs, found), return_index=True, return_inverse=True)
-            words = np.append(words, tokens[first])[first_of]
-            histories = np.append(histories, before[first])[first_of]
-            counts = np.bincount(at, np.append(counts, n), len(pairs)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(histories.astype(np.int32)), pa.array(counts)], ["word", "history", "n"])
-
-    counted = training.select("text").mapInArrow(run, "word bigint, history int, n bigint")
-    pairs = counted.groupBy("word", "history").agg(F.sum("n").alias("n"))
-    return pairs.groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.col("n") * 256 + F.col("history")).alias("histories"))
-
-
-class Backoff:
-    """Shares of words, overall and by history, from the counts of counts."""
-
-    def __init__(self, table: DataFrame):
-        self.total, self.kinds = table.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-        pairs = table.select("total", F.explode("histories").alias("h"))
-        pairs = pairs.select("total", (F.col("h") % 256).cast("int").alias("history"), F.shiftright("h", 8).alias("n"))
-        self.factors, self.keep = self._discount(table.select(F.col("total").alias("n")), self.total)
-        self.pair_factors, _ = self._discount(pairs.select("n"), self.total)
-        discounted = F.col("n") * F.get(F.array(*map(F.lit, self.pair_factors.tolist())), F.least("n", F.lit(DISCOUNTED_COUNTS + 1)).cast("int"))
-        overall = F.col("total") * F.get(F.array(*map(F.lit, self.factors.tolist())), F.least("total", F.lit(DISCOUNTED_COUNTS + 1)).cast("int"))
-        sums = pairs.groupBy("history").agg(F.sum("n"), F.sum(discounted), F.sum(overall)).collect()
-        self.scale, self.backoff = np.zeros(256), np.ones(256)
-        for history, n, kept, lower in sums:
-            scale = min(1.0, n / (n + 1) * n / kept)  # leave one count's worth at least to unseen words
-            self.scale[history] = scale / n
-            self.backoff[history] = (1 - scale * kept / n) / max(1 - lower * self.keep, 1e-12)
-        self.unknown = 1 - self.keep * sum(self._overall_mass)
-
-    def _discount(self, counts: DataFrame, total: int) -> tuple[np.ndarray, float]:
-        few = counts.filter(F.col("n") <= DISCOUNTED_COUNTS + 1).groupBy("n").agg(F.count("*")).collect()
-        few = {int(n): kinds for n, kinds in few}
-        factors = discounts(few)
-        kept = total - sum(n * kinds * (1 - factors[n]) for n, kinds in few.items())
-        if not hasattr(self, "_overall_mass"):
-            self._overall_mass = [kept]
-        return factors, min(1.0, total / (total + 1) * total / max(kept, 1)) / max(total, 1)
-
-    def log_shares(self, totals: np.ndarray, counts: np.ndarray, histories: np.ndarray) -> np.ndarray:
-        """Log10 probability of words with these counts overall and after their history."""
-        limit = DISCOUNTED_COUNTS + 1
-        overall = np.where(totals > 0, totals * self.factors[np.minimum(totals, limit)] * self.keep, self.unknown)
-        seen = counts * self.pair_factors[np.minimum(counts, limit)] * self.scale[histories]
-        return np.log10(np.where(counts > 0, seen, self.backoff[histories] * overall))
+            words, n = np.unique(_tokens(part.column("text"))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "total"])
+
+    return training.select("text").mapInArrow(run, "word bigint, total bigint").groupBy("word").agg(F.sum("total").alias("total"))
 
 
 def _distinct_words(group: pa.Table) -> pa.Table:
@@ -118,17 +85,69 @@ def _distinct_words(group: pa.Table) -> pa.Table:
     return pa.table({"slice": pa.array(np.full(len(words), group.column("slice")[0].as_py())), "word": pa.array(words)})
 
 
-def _ordered(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    return keys[order], values[order]
-
-
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Values of the wanted keys, looked up in ordered ones; 0 for missing keys."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], 0)
+class _Lookup:
+    """Values by key; of a repeated key, the first counts. Missing keys give the defaults."""
+
+    def __init__(self, keys: np.ndarray, *values: np.ndarray):
+        self.keys, first = np.unique(keys, return_index=True)
+        self.values = [v[first] for v in values]
+
+    def find(self, wanted: np.ndarray, *defaults: float) -> list[np.ndarray]:
+        if not len(self.keys):
+            return [np.full(len(wanted), d) for d in defaults]
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        found = self.keys[at] == wanted
+        return [np.where(found, v[at], d) for v, d in zip(self.values, defaults)]
+
+
+def _slice_pairs(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct word pairs of a slice: key, history, word and the count in its training texts."""
+    keys, histories, words, counts = [], [], [], []
+    for part in text_slices(group.to_batches()):
+        tokens, before, starts = _tokens(part.column("text"))
+        trained = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), np.diff(starts))
+        found, first, at = np.unique(_pairs(before, tokens), return_index=True, return_inverse=True)
+        keys.append(found)
+        histories.append(before[first])
+        words.append(tokens[first])
+        counts.append(np.bincount(at, trained, len(found)).astype(np.int64))
+    found, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    total = np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+    return found, np.concatenate(histories)[first], np.concatenate(words)[first], total
+
+
+def _report_pairs(group: pa.Table, known: pa.Table) -> pa.Table:
+    pairs, histories, words, own = _slice_pairs(group)
+    totals = _Lookup(known.column("word").to_numpy(), known.column("total").to_numpy()).find(words, 0)[0]
+    place = np.full(len(pairs), group.column("slice")[0].as_py())
+    names = ["slice", "pair", "history", "own", "total"]
+    return pa.Table.from_arrays([pa.array(v) for v in (place, pairs, histories, own, totals)], names)
+
+
+def _count_pairs(texts: DataFrame, known: DataFrame, overall: Column) -> DataFrame:
+    """Two kinds of rows from one shuffle of the slices' word pairs.
+
+    ``history``: by history ``key``, how many pairs occur 1 to ``TRUSTED`` - 1 times
+    (``few``), the summed counts of the others (``n``) and the overall share of all
+    words seen there (``lower``). ``pair``: for a ``slice``, the corpus-wide count ``n``
+    of a pair ``key``, where it isn't the slice's own.
+    """
+    usage = texts.groupBy("slice").cogroup(known.groupBy("slice"))
+    usage = usage.applyInArrow(_report_pairs, "slice bigint, pair bigint, history bigint, own bigint, total bigint")
+    order = Window.partitionBy("pair").orderBy("slice")
+    everywhere = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = usage.withColumns({"place": F.row_number().over(order), "n": F.sum("own").over(everywhere)})
+    few = F.array(*[F.count_if(F.col("n") == r) for r in range(1, TRUSTED + 1)])
+    by_history = counted.filter("place = 1 and n > 0").groupBy(F.col("history").alias("key")).agg(
+        few.alias("few"),
+        F.sum(F.when(F.col("n") > TRUSTED, F.col("n")).otherwise(0)).alias("n"),
+        F.sum(overall).alias("lower"),
+    )
+    # Naming all columns keeps both halves on the same shuffle, which Spark then runs once.
+    changed = counted.filter("n != own and place is not null and history is not null and total is not null")
+    return by_history.withColumn("kind", F.lit("history")).unionByName(
+        changed.select("slice", F.col("pair").alias("key"), "n", F.lit("pair").alias("kind")), allowMissingColumns=True
+    )
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -140,42 +159,71 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     probabilities of the whole text with all unknown words as one type. Null texts
     count as empty. Where ``held_out`` is null, the row is trained on.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "backoff_lm")
     groups = docs.count() // GROUP_DOCUMENTS + 1
     texts = docs.select(
         "doc_id",
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     ).withColumn("slice", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(groups)))
-    path = f"{run_dir(spark, 'backoff_lm')}/words"
-    counted = count_words(texts.filter(~F.col("held_out"))).withColumn("part", F.pmod("word", F.lit(TABLE_PARTITIONS)))
-    counted.write.partitionBy("part").parquet(path)
-    table = spark.read.parquet(path)
-    model = Backoff(table)
-
-    def score(group: pa.Table, known: pa.Table) -> pa.Table:
-        words, totals = known.column("word").to_numpy(), known.column("total").to_numpy()
-        lists = known.column("histories").combine_chunks()
-        lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
-        flat = lists.flatten()
-        sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-        flat = flat.to_numpy()
-        pairs, pair_counts, out = _pair(np.repeat(words, sizes), flat & 255), flat >> 8, []
-        words, totals = _ordered(words, totals)
-        pairs, pair_counts = _ordered(pairs, pair_counts)
+
+    words = count_words(texts.filter(~F.col("held_out"))).withColumn("part", F.pmod("word", F.lit(TABLE_PARTITIONS)))
+    words.write.partitionBy("part").parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words").drop("part")
+    n_tokens, n_words = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+    few = words.filter(F.col("total") <= TRUSTED).groupBy("total").count().collect()
+    factors = discounts({r["total"]: r["count"] for r in few})
+    kept = n_tokens - sum(r["total"] * r["count"] * (1 - factors[r["total"]]) for r in few)
+    keep = min(1.0, n_tokens / (n_tokens + 1) * n_tokens / kept) / n_tokens if n_tokens else 0.0
+    unknown = 1 - keep * kept
+
+    wanted = texts.groupBy("slice").applyInArrow(_distinct_words, "slice bigint, word bigint")
+    wanted.join(words, "word").write.parquet(f"{folder}/slice_words")
+    known = spark.read.parquet(f"{folder}/slice_words")
+    overall = _discounted(F.col("total"), factors) * keep
+    _count_pairs(texts, known, overall).write.partitionBy("kind").parquet(f"{folder}/pairs")
+    schema = "slice bigint, key bigint, n bigint, few array<bigint>, lower double, kind string"
+    pairs = spark.read.schema(schema).parquet(f"{folder}/pairs")
+
+    histories = pairs.filter("kind = 'history'")
+    sums = histories.agg(*[F.sum(F.get("few", F.lit(r - 1))).alias(str(r)) for r in range(1, TRUSTED + 1)]).first()
+    pair_factors = discounts({r: sums[str(r)] or 0 for r in range(1, TRUSTED + 1)})
+    kinds = [F.get("few", F.lit(r - 1)) * r for r in range(1, TRUSTED + 1)]
+    seen = sum(kinds, F.col("n"))
+    pair_mass = sum((k * pair_factors[r] for r, k in enumerate(kinds, 1)), F.col("n").cast("double"))
+    weights = histories.select(F.col("key").alias("word"), "lower", seen.alias("seen"), pair_mass.alias("mass"))
+    weights = weights.withColumn("scale", _scale(F.col("seen"), F.col("mass"))).select(
+        "word", "scale", ((1 - F.col("scale") * F.col("mass")) / F.greatest(1 - F.col("lower"), F.lit(1e-12))).alias("backoff")
+    )
+    facts = known.join(weights, "word", "left").select("slice", F.col("word").alias("key"), F.col("total").alias("n"), "scale", "backoff")
+    facts = facts.withColumn("is_pair", F.lit(False)).unionByName(
+        pairs.filter("kind = 'pair'").select("slice", "key", "n", F.lit(True).alias("is_pair")), allowMissingColumns=True
+    )
+    factor_of, pair_factor_of = np.array(factors), np.array(pair_factors)
+
+    def score(group: pa.Table, facts: pa.Table) -> pa.Table:
+        is_pair = facts.column("is_pair").to_numpy()
+        keys, n = facts.column("key").to_numpy(), facts.column("n").to_numpy()
+        scale, backoff = (facts.column(c).to_numpy()[~is_pair] for c in ("scale", "backoff"))
+        totals = _Lookup(keys[~is_pair], n[~is_pair], np.nan_to_num(scale), np.nan_to_num(backoff, nan=1.0))
+        own, _, _, own_counts = _slice_pairs(group)
+        counts = _Lookup(np.append(keys[is_pair], own), np.append(n[is_pair], own_counts))
+        out = []
         for part in text_slices(group.to_batches()):
             tokens, before, starts = _tokens(part.column("text"))
-            n = _lookup(words, totals, tokens)
-            logs = model.log_shares(n, _lookup(pairs, pair_counts, _pair(tokens, before)), before)
-            base = np.log10((n + 1) / (model.total + model.kinds + 1))
-            known_tokens, logs, base = (np.add.reduceat(v, starts[:-1]) for v in ((n > 0).astype(np.int64), logs, base))
-            columns = [part.column("doc_id"), part.column("held_out"), pa.array(np.diff(starts)), pa.array(known_tokens)]
-            columns += [pa.array(np.full(part.num_rows, model.total, np.int64)), pa.array(base), pa.array(logs)]
+            total = totals.find(tokens, 0, 0.0, 1.0)[0]
+            _, scale, backoff = totals.find(before, 0, 0.0, 1.0)
+            count = counts.find(_pairs(before, tokens), 0)[0]
+            lower = np.where(total > 0, total * factor_of[np.minimum(total, TRUSTED)] * keep, unknown)
+            seen = count * pair_factor_of[np.minimum(count, TRUSTED)] * scale
+            logs = np.log10(np.where(count > 0, seen, backoff * lower))
+            base = np.log10((total + 1) / (n_tokens + n_words + 1))
+            n_known, logs, base = (np.add.reduceat(v, starts[:-1]) for v in ((total > 0).astype(np.int64), logs, base))
+            columns = [part.column("doc_id"), part.column("held_out"), pa.array(np.diff(starts)), pa.array(n_known)]
+            columns += [pa.array(np.full(part.num_rows, n_tokens, np.int64)), pa.array(base), pa.array(logs)]
             names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
             out.append(pa.Table.from_arrays(columns, names))
         return pa.concat_tables(out)
 
-    wanted = texts.groupBy("slice").applyInArrow(_distinct_words, "slice bigint, word bigint")
-    known = wanted.join(table.drop("part"), "word").select("slice", "word", "total", "histories")
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return texts.groupBy("slice").cogroup(known.groupBy("slice")).applyInArrow(score, schema)
+    return texts.groupBy("slice").cogroup(facts.groupBy("slice")).applyInArrow(score, schema)

@@ -4,9 +4,11 @@ All texts, addresses and numbers here are made up for the tests.
 """
 
 import itertools
+import math
 import os
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -148,14 +150,39 @@ def test_language_model_is_a_distribution(spark, docs):
 
     scored = backoff_lm.score_texts(docs, F.col("doc_id") % 3 == 1).collect()
     assert len(scored) == docs.count() and all(r["score"] < 0 and r["n_tokens"] >= 1 for r in scored)
-    table = backoff_lm.count_words(docs.withColumn("text", F.coalesce("text", F.lit(""))))
-    model = backoff_lm.Backoff(table.cache())
-    rows = table.collect()
-    for history in {h % 256 for r in rows for h in r["histories"]}:
-        totals = np.array([*(r["total"] for r in rows), 0])
-        counts = np.array([*(sum(h // 256 for h in r["histories"] if h % 256 == history) for r in rows), 0])
-        shares = 10 ** model.log_shares(totals, counts, np.full(len(totals), history))
-        assert abs(shares.sum() - 1) < 1e-6
+    expected = katz_scores([((r["text"] or ""), r["doc_id"] is not None and r["doc_id"] % 3 == 1) for r in docs.collect()])
+    assert sorted(r["score"] for r in scored) == pytest.approx(sorted(expected), rel=1e-9)
+
+
+def katz_scores(texts):
+    """Scores by the textbook formulas over plain dictionaries; shares after every history must sum to 1."""
+    tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t)), None] for t, _ in texts]
+    pairs, totals = Counter(), Counter()
+    for words_, (_, held_out) in zip(tokens, texts):
+        if not held_out:
+            totals.update(words_)
+            pairs.update(zip([None, *words_], words_))
+
+    def shares(counts, factors):
+        n = sum(counts.values())
+        kept = {w: c * factors[min(c, 6)] for w, c in counts.items()}
+        scale = min(1, n / (n + 1) * n / sum(kept.values())) / n
+        return {w: c * scale for w, c in kept.items()}
+
+    overall = shares(totals, backoff_lm.discounts(Counter(totals.values())))
+    unknown = 1 - sum(overall.values())
+    factors, after = backoff_lm.discounts(Counter(pairs.values())), defaultdict(dict)
+    for (history, word), n in pairs.items():
+        after[history][word] = n
+    after = {h: shares(counts, factors) for h, counts in after.items()}
+    weight = {h: (1 - sum(s.values())) / (1 - sum(overall[w] for w in s)) for h, s in after.items()}
+
+    def share(history, word):
+        return after.get(history, {}).get(word) or weight.get(history, 1) * overall.get(word, unknown)
+
+    for history in after:
+        assert sum(share(history, w) for w in [*overall, "never seen"]) == pytest.approx(1)
+    return [sum(math.log10(share(h, w)) for h, w in zip([None, *words_], words_)) for words_ in tokens]
 
 
 def test_network_tells_clean_from_noisy_texts(docs):
