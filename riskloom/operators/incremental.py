@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import EXACT_SUM_TYPE, decimal_to_double, nan_to_null
@@ -120,10 +120,11 @@ def _tag(batch_id: str) -> str:
 
 MANIFEST = "manifest"
 MANIFEST_MARKER = f"{MANIFEST}/_SUCCESS"
-# Reading up to 32 bucket folders needs no distributed file listing; raise the
-# bucket count for stores of many millions of users so each bucket stays a few
-# hundred megabytes.
+MANIFEST_SCHEMA = "bucket int, data string, buckets int"
+# Reading up to 32 bucket folders needs no distributed file listing. A store of
+# more users gets more buckets, so that each stays a few hundred megabytes.
 DEFAULT_BUCKETS = 32
+BUCKET_USERS = 2_000_000
 
 
 class FeatureStore:
@@ -134,23 +135,28 @@ class FeatureStore:
     A merge reads and rewrites only the buckets its users fall in; the other
     buckets are carried by reference. A version counts once its manifest is
     committed, and it is tagged with the batch it applied, so a replayed batch
-    is recognised and skipped.
+    is recognised and skipped. The number of buckets is fixed when the store is
+    first written: at least ``buckets``, and more for many users.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path
-        self.buckets = buckets
+        stored = [row["buckets"] for row in self._manifest_rows() if row["buckets"]]
+        self.buckets = stored[0] if stored else buckets
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col("user_id")), F.lit(self.buckets)).cast("int")
 
-    def _manifest(self) -> dict[int, str]:
+    def _manifest_rows(self) -> list[Row]:
         latest = sinks.latest_version_path(self.spark, self.path, MANIFEST_MARKER)
         if latest is None:
-            return {}
+            return []
         # One row per bucket: bounded by the bucket count.
-        return {r["bucket"]: r["data"] for r in self.spark.read.parquet(f"{latest}/{MANIFEST}").collect()}
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{latest}/{MANIFEST}").collect()
+
+    def _manifest(self) -> dict[int, str]:
+        return {row["bucket"]: row["data"] for row in self._manifest_rows()}
 
     def exists(self) -> bool:
         return bool(sinks.committed_versions(self.spark, self.path, MANIFEST_MARKER))
@@ -173,13 +179,15 @@ class FeatureStore:
         bucketed.repartition("bucket").write.partitionBy("bucket").mode("errorifexists").parquet(f"{version}/data")
         updated = dict(manifest)
         updated.update({b: f"{version}/data/bucket={b}" for b in buckets})
-        entries = self.spark.createDataFrame(sorted(updated.items()), "bucket int, data string")
+        entries = self.spark.createDataFrame([(*item, self.buckets) for item in sorted(updated.items())], MANIFEST_SCHEMA)
         entries.coalesce(1).write.mode("errorifexists").parquet(f"{version}/{MANIFEST}")
 
     def initialise(self, state: DataFrame, batch_id: str = "initial") -> None:
         """Write the first version from a full state table (once per batch id)."""
         if self.applied(batch_id):
             return
+        if not self.exists():
+            self.buckets = max(self.buckets, state.count() // BUCKET_USERS + 1)
         # One row per bucket that holds users.
         buckets = [r["b"] for r in state.select(self._bucket().alias("b")).distinct().collect()]
         self._commit(batch_id, state.select(*STATE_COLUMNS), {}, buckets)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import masking
 from riskloom.operators.joins import materialize
-from riskloom.session import run_dir
 from riskloom.sources import landing, sinks, tables
 
 log = logging.getLogger(__name__)
@@ -24,9 +23,11 @@ def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.discover_files(tables.landing_lines(spark, data_dir))
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed export parsed into typed user rows with the declared export schema."""
-    rows, _ = landing.read_exports(tables.landing_lines(spark, data_dir))
+def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every landed export parsed into typed user rows with the declared export schema;
+    records with the wrong field count are written to ``quarantine``."""
+    rows, rejects = landing.read_exports(tables.landing_lines(spark, data_dir))
+    sinks.write_parquet(rejects, f"{sinks.job_folder(spark, 'csv_scan', output_dir)}/quarantine")
     return rows
 
 
@@ -71,9 +72,9 @@ def _ingest(spark: SparkSession, lines: DataFrame, out: str, first_only: bool) -
 
 
 def secure_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Mask the first export file by name and write it as ``secured_<name>.parquet``,
-    overwriting an earlier output of that name; fails when no .csv file landed."""
-    out = output_dir or run_dir(spark, "secure_ingest")
+    """Mask the first export file by name and write it as ``secured_<name>.parquet``
+    in the newest version folder of ``output_dir``; fails when no .csv file landed."""
+    out = sinks.job_folder(spark, "secure_ingest", output_dir)
     masked = _ingest(spark, tables.landing_lines(spark, data_dir), out, first_only=True)
     return masked.drop("file_name", "line_no")
 
@@ -81,12 +82,12 @@ def secure_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def secure_ingest_files(spark: SparkSession, landing_folder: str, output_dir: str | None = None, first_only: bool = False) -> DataFrame:
     """Mask and write the CSV export files found in a landing folder (all of
     them, or only the first by name), one secured table per file."""
-    out = output_dir or run_dir(spark, "secure_ingest_files")
+    out = sinks.job_folder(spark, "secure_ingest_files", output_dir)
     masked = _ingest(spark, landing.lines_from_files(spark, landing_folder), out, first_only=first_only)
     return masked.drop("file_name", "line_no") if first_only else masked
 
 
 def secure_ingest_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mask every export file and write each as its own secured table, in name order."""
-    out = output_dir or run_dir(spark, "secure_ingest_all")
+    out = sinks.job_folder(spark, "secure_ingest_all", output_dir)
     return _ingest(spark, tables.landing_lines(spark, data_dir), out, first_only=False)

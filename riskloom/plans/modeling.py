@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from riskloom.operators import encoding, leaderboard, models, smote, split
 from riskloom.operators.metrics import scorecard
 from riskloom.plans.risk_report import feature_frame
-from riskloom.session import run_dir
 from riskloom.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -143,7 +142,7 @@ def score_boosted(spark, prepared: Prepared, balanced: DataFrame) -> DataFrame:
 
 def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The numeric model matrix; its encoding dictionary is written beside it."""
-    out = output_dir or run_dir(spark, "model_matrix")
+    out = sinks.job_folder(spark, "model_matrix", output_dir)
     matrix, dictionary = build_model_matrix(feature_frame(spark, data_dir))
     sinks.write_parquet(dictionary, f"{out}/encoding_dictionary")
     return spark.read.parquet(sinks.write_parquet(matrix, f"{out}/model_matrix"))
@@ -178,7 +177,7 @@ def _balanced_output(balanced: DataFrame, features: list[str]) -> DataFrame:
 
 def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Training users balanced with SMOTE (exact five nearest neighbours)."""
-    prepared = prepare(spark, data_dir, output_dir or run_dir(spark, "smote_oversample"))
+    prepared = prepare(spark, data_dir, sinks.job_folder(spark, "smote_oversample", output_dir))
     balanced, _ = balance(spark, prepared)
     return _balanced_output(balanced, prepared.features)
 
@@ -186,7 +185,7 @@ def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None
 def approx_smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """SMOTE with approximate neighbour search; the measured recall is written
     beside the result and logged."""
-    prepared = prepare(spark, data_dir, output_dir or run_dir(spark, "approx_smote_oversample"))
+    prepared = prepare(spark, data_dir, sinks.job_folder(spark, "approx_smote_oversample", output_dir))
     balanced, report = balance(spark, prepared, approximate=True)
     if report is not None:
         for row in report.collect():
@@ -196,21 +195,21 @@ def approx_smote_oversample(spark: SparkSession, data_dir: str, output_dir: str
 
 def forest_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Class-weighted 100-tree forest on SMOTE-balanced training users, scored on test users."""
-    prepared = prepare(spark, data_dir, output_dir or run_dir(spark, "forest_predictions"))
+    prepared = prepare(spark, data_dir, sinks.job_folder(spark, "forest_predictions", output_dir))
     balanced, _ = balance(spark, prepared)
     return score_forest_baseline(spark, prepared, balanced)
 
 
 def weighted_forest_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Class-weighted 100-tree forest on the imbalanced training users, scored on test users."""
-    prepared = prepare(spark, data_dir, output_dir or run_dir(spark, "weighted_forest_predictions"))
+    prepared = prepare(spark, data_dir, sinks.job_folder(spark, "weighted_forest_predictions", output_dir))
     train = with_class_weights(prepared.train)
     return _fit_and_score(spark, models.random_forest(100, SEED, weight_col="weight"), train, prepared, "forest_weighted")
 
 
 def boosted_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gradient-boosted trees on SMOTE-balanced training users, scored on test users."""
-    prepared = prepare(spark, data_dir, output_dir or run_dir(spark, "boosted_predictions"))
+    prepared = prepare(spark, data_dir, sinks.job_folder(spark, "boosted_predictions", output_dir))
     balanced, _ = balance(spark, prepared)
     return score_boosted(spark, prepared, balanced)
 
@@ -223,13 +222,13 @@ def _boosted_importance(spark, prepared: Prepared) -> DataFrame:
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mean-gain and total-gain importance of every feature in the boosted model."""
-    prepared = prepare(spark, data_dir, output_dir or run_dir(spark, "boosted_feature_importance"))
+    prepared = prepare(spark, data_dir, sinks.job_folder(spark, "boosted_feature_importance", output_dir))
     return _boosted_importance(spark, prepared)
 
 
 def top_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five features with the highest mean-gain importance."""
-    prepared = prepare(spark, data_dir, output_dir or run_dir(spark, "top_features"))
+    prepared = prepare(spark, data_dir, sinks.job_folder(spark, "top_features", output_dir))
     return models.top_features(_boosted_importance(spark, prepared), 5)
 
 
@@ -241,44 +240,47 @@ def _scorecards(scored: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("_ord", F.monotonically_increasing_id())
 
 
-def _record(spark, prepared: Prepared, data_dir: str, scored: dict[str, DataFrame], aliases: tuple[str, ...]) -> DataFrame:
+def _record(
+    spark, prepared: Prepared, data_dir: str, scored: dict[str, DataFrame], aliases: tuple[str, ...], output_dir: str | None
+) -> DataFrame:
+    """Upsert the scores into the leaderboard, which all runs into one ``output_dir`` share."""
     cards = _scorecards(scored).coalesce(1).orderBy("_ord").drop("_ord")
     cards = spark.createDataFrame(cards.collect(), cards.schema)  # a few rows, one per model
     return leaderboard.store_upsert(
-        spark, f"{prepared.out}/leaderboard", cards, aliases, seed_rows=tables.leaderboard_history(spark, data_dir)
+        spark, f"{output_dir or prepared.out}/leaderboard", cards, aliases, seed_rows=tables.leaderboard_history(spark, data_dir)
     )
 
 
 def forest_baseline_experiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the balanced, class-weighted forest, score it and upsert its
     leaderboard row (replacing its own and the older "Random Forest" row)."""
-    prepared = prepare(spark, data_dir, output_dir or run_dir(spark, "forest_baseline_experiment"))
+    prepared = prepare(spark, data_dir, sinks.job_folder(spark, "forest_baseline_experiment", output_dir))
     log.info("training rows before balancing: %d", prepared.train.count())
     balanced, _ = balance(spark, prepared)
     log.info("training rows after balancing: %d", balanced.count())
     scored = {FOREST_BASELINE: score_forest_baseline(spark, prepared, balanced)}
-    return _record(spark, prepared, data_dir, scored, (FOREST_ALIAS,))
+    return _record(spark, prepared, data_dir, scored, (FOREST_ALIAS,), output_dir)
 
 
 def boosting_experiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train boosted trees and an unweighted forest on balanced rows, upsert
     both rows, and write the five most important features as a side table."""
-    prepared = prepare(spark, data_dir, output_dir or run_dir(spark, "boosting_experiment"))
+    prepared = prepare(spark, data_dir, sinks.job_folder(spark, "boosting_experiment", output_dir))
     balanced, _ = balance(spark, prepared)
     boosted = score_boosted(spark, prepared, balanced)
     importance = models.feature_importance(spark, f"{prepared.out}/models/boosted_smote", prepared.features)
     sinks.write_parquet(models.top_features(importance, 5), f"{prepared.out}/top_features")
     scored = {BOOSTED_SMOTE: boosted, FOREST_SMOTE: score_forest_smote(spark, prepared, balanced)}
-    return _record(spark, prepared, data_dir, scored, ())
+    return _record(spark, prepared, data_dir, scored, (), output_dir)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All three models from one shared, balanced preparation, recorded together."""
-    prepared = prepare(spark, data_dir, output_dir or run_dir(spark, "model_leaderboard"))
+    prepared = prepare(spark, data_dir, sinks.job_folder(spark, "model_leaderboard", output_dir))
     balanced, _ = balance(spark, prepared)
     scored = {
         FOREST_BASELINE: score_forest_baseline(spark, prepared, balanced),
         FOREST_SMOTE: score_forest_smote(spark, prepared, balanced),
         BOOSTED_SMOTE: score_boosted(spark, prepared, balanced),
     }
-    return _record(spark, prepared, data_dir, scored, (FOREST_ALIAS,))
+    return _record(spark, prepared, data_dir, scored, (FOREST_ALIAS,), output_dir)

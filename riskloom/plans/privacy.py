@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import features, masking
 from riskloom.plans.risk_report import risk_posterior_from_features
-from riskloom.session import run_dir
 from riskloom.sources import sinks, tables
 
 RAW_TABLES = ("user_profiles", "card_transactions", "hospital_visits")
@@ -22,7 +21,7 @@ def sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mask_table(spark: SparkSession, data_dir: str, name: str, output_dir: str | None) -> DataFrame:
-    out = output_dir or run_dir(spark, f"mask_{name}")
+    out = sinks.job_folder(spark, f"mask_{name}", output_dir)
     masked = masking.mask_sensitive(tables.read_table(spark, data_dir, name), name)
     path = sinks.write_parquet(masked, f"{out}/{name}")
     return spark.read.parquet(path)
@@ -50,7 +49,7 @@ def _masked_inputs(spark: SparkSession, data_dir: str, out: str) -> dict[str, Da
 
 def masked_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mask first, then build the feature table on hashed user ids; written as Parquet."""
-    out = output_dir or run_dir(spark, "masked_feature_table")
+    out = sinks.job_folder(spark, "masked_feature_table", output_dir)
     # Masking is a projection inside the same plan, ahead of every aggregation.
     masked = {name: masking.mask_sensitive(tables.read_table(spark, data_dir, name), name) for name in RAW_TABLES}
     built = features.build_feature_table(
@@ -75,7 +74,7 @@ def masked_feature_table(spark: SparkSession, data_dir: str, output_dir: str | N
 def masked_risk_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The risk report end to end on masked data: masked copies, feature table,
     cohort summary and posterior report are all written, none with a raw identifier."""
-    out = output_dir or run_dir(spark, "masked_risk_report")
+    out = sinks.job_folder(spark, "masked_risk_report", output_dir)
     masked = _masked_inputs(spark, data_dir, out)
     built = features.build_feature_table(masked["user_profiles"], masked["card_transactions"], masked["hospital_visits"])
     written = spark.read.parquet(sinks.write_parquet(built, f"{out}/feature_table"))

@@ -47,7 +47,7 @@ def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def cohort_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Risky users against the rest, written as CSV with a header for the posterior step."""
-    out = output_dir or run_dir(spark, "cohort_summary")
+    out = sinks.job_folder(spark, "cohort_summary", output_dir)
     summary = cohorts.cohort_summary(feature_frame(spark, data_dir))
     sinks.write_csv(summary, f"{out}/cohort_summary")
     return summary
@@ -92,7 +92,7 @@ def risk_posterior_from_features(spark: SparkSession, feature_df: DataFrame, out
 def risk_posterior(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the feature table, summarise it into cohorts (CSV), and report the
     prior mean, posterior mean and 95% credible bounds (CSV)."""
-    out = output_dir or run_dir(spark, "risk_posterior")
+    out = sinks.job_folder(spark, "risk_posterior", output_dir)
     written = feature_table(spark, data_dir, out)
     _, report = risk_posterior_from_features(spark, written, out)
     return report

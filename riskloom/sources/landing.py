@@ -5,11 +5,12 @@ A file's text is its lines in ``line_no`` order. Files whose names end in
 comma-separated, and a double-quoted field may hold commas, doubled quotes and
 line breaks, so one record can span several lines.
 
-Records are assembled with a distributed scan: the parity of the number of
-quotes before each line says whether the line starts a record or continues an
-open quoted field. Parities are summed within fixed-size chunks of a file and
-then across chunks, so a large file is spread over many tasks. Fields are
-split by a JVM-side regular expression; no Python runs per row.
+A quote opens a field only at the field's start; elsewhere it is text. Records
+are assembled with a distributed scan: each line says whether it ends inside a
+quoted field, once for either way it may begin. These answers are chained within
+fixed-size chunks of a file and then across chunks, so a large file is spread
+over many tasks. Fields are split by a JVM-side regular expression; no Python
+runs per row.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from riskloom.operators.joins import materialize
 from riskloom.operators.ranking import global_row_number
 
 CSV_SUFFIX = ".csv"
-# Lines per chunk of the parity scan; bounds the rows one window task sorts.
+# Lines per chunk of the scan; bounds the rows one window task sorts.
 CHUNK_LINES = 65536
 NULL_TOKENS = ("NA",)
 # One field after its comma: a quoted run (quotes doubled inside) or any text up to the next comma.
 # Possessive groups keep long fields from exhausting the stack.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# One field that ends on its line. What is left of a line without these is an open quoted field.
+CLOSED_FIELD_PATTERN = r',(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
 
 # Columns of a user export, in header order, with the types they are read as.
 EXPORT_SCHEMA = T.StructType(
@@ -87,8 +90,16 @@ def require_files(files: DataFrame) -> None:
         raise NoCsvFileError("no landed file name ends in .csv; nothing to ingest")
 
 
-def _quote_parity(line: F.Column) -> F.Column:
-    return ((F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2).cast("int")
+def _ends_open(line: F.Column, begins_open: bool) -> F.Column:
+    """1 if a quoted field is open at the end of the line, else 0."""
+    fields = F.concat(F.lit(',"' if begins_open else ","), line)
+    left = F.regexp_replace(fields, CLOSED_FIELD_PATTERN, "")
+    return F.when(line.contains('"'), (left != "").cast("int")).otherwise(int(begins_open))
+
+
+def _state(settled: F.Column, flips: F.Column, start: F.Column) -> F.Column:
+    """Whether a field is open after ``flips`` changes since ``start``, or since the last settled state."""
+    return (F.coalesce(settled["state"], start) + flips) % 2
 
 
 def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
@@ -97,39 +108,50 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     ``line_no`` is the record's first line and ``text`` its lines joined by a
     line break. Blank lines outside quoted fields are skipped.
 
-    All lines are sorted once, within chunks, to find each line's quote
-    parity; the result is materialised. Only the lines of records that span
+    All lines are sorted once, within chunks, to find whether each begins inside
+    a quoted field; the result is materialised. Only the lines of records that span
     several lines, which are rare, go through the second scan and the grouping.
     """
     scored = lines.select(
         "file_name",
         "line_no",
         "line",
-        _quote_parity(F.col("line")).alias("_par"),
+        _ends_open(F.col("line"), False).alias("_ends_open"),
+        _ends_open(F.col("line"), True).alias("_stays_open"),
         F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("_chunk"),
     )
     running = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    scored = scored.withColumn("_local_before", F.sum("_par").over(running) - F.col("_par"))
-
-    # Parity carried in from earlier chunks: one row per chunk of a file, far
+    # A line keeps the state, flips it, or settles it whatever it was before. A settled
+    # state is noted less the flips so far, so that all later flips can be added to it.
+    flips = (F.col("_ends_open") > F.col("_stays_open")).cast("int")
+    scored = scored.withColumn("_flip", flips).withColumn("_flips", F.sum("_flip").over(running))
+    settled = F.struct("line_no", ((F.col("_ends_open") + F.col("_flips")) % 2).alias("state"))
+    scored = scored.withColumn("_settled", F.when(F.col("_ends_open") == F.col("_stays_open"), settled))
+    scored = scored.withColumn("_settled_before", F.max("_settled").over(before))
+
+    # State carried in from earlier chunks: one row per chunk of a file, far
     # fewer rows than lines; adaptive execution broadcasts it once measured small.
-    chunks = scored.groupBy("file_name", "_chunk").agg(F.sum("_par").alias("_chunk_par"))
-    chunks = chunks.withColumn("_carry_par", F.coalesce(F.sum("_chunk_par").over(earlier), F.lit(0)))
-    scored = scored.join(chunks.select("file_name", "_chunk", "_carry_par"), ["file_name", "_chunk"])
-    opened = ((F.col("_local_before") + F.col("_carry_par")) % 2) == 1
+    chunks = scored.groupBy("file_name", "_chunk").agg(F.sum("_flip").alias("_flip"), F.max("_settled").alias("_last"))
+    chunks = chunks.withColumn("_flips", F.coalesce(F.sum("_flip").over(earlier), F.lit(0)))
+    chunk_settled = F.struct("_chunk", ((F.col("_last.state") + F.col("_flips")) % 2).alias("state"))
+    chunks = chunks.withColumn("_settled", F.max(F.when(F.col("_last").isNotNull(), chunk_settled)).over(earlier))
+    chunks = chunks.withColumn("_carried", _state(F.col("_settled"), F.col("_flips"), F.lit(0)))
+    scored = scored.join(chunks.select("file_name", "_chunk", "_carried"), ["file_name", "_chunk"])
+    opened = _state(F.col("_settled_before"), F.col("_flips") - F.col("_flip"), F.col("_carried")) == 1
     scored = (
-        scored.select("file_name", "line_no", "line", "_par", "_chunk", opened.alias("_open"))
+        scored.select("file_name", "line_no", "line", "_ends_open", "_chunk", opened.alias("_open"))
         .withColumn("_starts", ~F.col("_open") & (F.col("line") != F.lit("")))
         .where(F.col("_starts") | F.col("_open"))
     )
     scored = materialize(scored)
 
-    single = scored.where(F.col("_starts") & (F.col("_par") == 0)).select("file_name", "line_no", F.col("line").alias("text"))
+    single = scored.where(F.col("_starts") & (F.col("_ends_open") == 0)).select("file_name", "line_no", F.col("line").alias("text"))
 
     # Lines of multi-line records: starts that leave a quote open, and the lines
     # inside the open quote. Each belongs to the nearest such start above it.
-    multi_lines = scored.where(F.col("_open") | (F.col("_starts") & (F.col("_par") == 1)))
+    multi_lines = scored.where(F.col("_open") | (F.col("_starts") & (F.col("_ends_open") == 1)))
     start_no = F.when(F.col("_starts"), F.col("line_no"))
     multi_lines = multi_lines.withColumn("_start_here", F.max(start_no).over(running))
     chunk_starts = multi_lines.groupBy("file_name", "_chunk").agg(F.max(start_no).alias("_last_start"))

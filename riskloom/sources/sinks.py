@@ -5,7 +5,8 @@ a new version folder, and a version counts only once Spark's job commit has
 written its ``_SUCCESS`` marker. Readers take the newest committed version.
 Older versions are kept; removing them is left to the owner of the store.
 Plain writes refuse to replace an existing path, so no job deletes data it
-did not write in the same run.
+did not write in the same run. A job that is run again into the same output
+folder writes its files into the next version folder there.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riskloom.session import run_dir
+
 VERSION_PATTERN = re.compile(r"^v(\d{8})(?:-([A-Za-z0-9_.=-]+))?$")
 
 
@@ -78,6 +81,11 @@ def next_version_path(spark: SparkSession, table_path: str, tag: str | None = No
     return f"{table_path}/v{number:08d}" + (f"-{tag}" if tag else "")
 
 
+def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
+    """Where one run of ``job`` writes: the next version folder of ``output_dir``, or a new work folder."""
+    return next_version_path(spark, output_dir) if output_dir else run_dir(spark, job)
+
+
 def latest_version_path(spark: SparkSession, table_path: str, marker: str = "_SUCCESS") -> str | None:
     """Folder of the newest committed version, or None."""
     done = [(n, tag) for n, tag, ok in _listed_versions(spark, table_path, marker) if ok]

@@ -37,7 +37,7 @@ def test_smote_laws(spark, data_dir, out_dir):
     balanced = modeling.smote_oversample(spark, data_dir, out_dir)
     counts = {r["label"]: r["count"] for r in balanced.groupBy("label").count().collect()}
     assert len(set(counts.values())) == 1
-    split = spark.read.parquet(f"{out_dir}/split_matrix")
+    split = spark.read.parquet(f"{out_dir}/v00000001/split_matrix")
     train_ids = split.where("not is_test").select("user_id")
     originals = balanced.where("not is_synthetic")
     assert originals.count() == train_ids.count()

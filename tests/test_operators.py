@@ -328,6 +328,7 @@ def test_feature_store_rewrites_only_touched_buckets(spark, small_tables, out_di
     users, txns, visits = small_tables
     store = FeatureStore(spark, f"{out_dir}/store", buckets=16)
     store.initialise(initial_state(users, txns.where("user_id <> 1 or user_id is null"), visits))
+    store = FeatureStore(spark, f"{out_dir}/store", buckets=5)  # the stored number of buckets counts
     late = txns.where("user_id = 1")
     assert store.merge("late-1", transactions=late) is True
     assert store.merge("late-1", transactions=late) is False
@@ -340,6 +341,30 @@ def test_feature_store_rewrites_only_touched_buckets(spark, small_tables, out_di
     assert got == full
 
 
+def test_records_with_quotes_anywhere_match_python_csv(spark):
+    import csv
+    import random
+
+    rng = random.Random(4)
+    # Made-up lines full of stray, doubled and unclosed quotes.
+    files = {f"{i}.csv": ["".join(rng.choices('ab,,""', k=rng.randint(0, 7))) for _ in range(25)] for i in range(40)}
+    files["long.csv"] = ["a,b", ',"' + 'x""y,' * 20_000 + '"', '5" pipe,1']
+    want = set()
+    for name, lines in files.items():
+        reader, begin = csv.reader(line + "\n" for line in lines), 0
+        for fields in reader:
+            if fields:
+                want.add((name, begin + 1, "\n".join(lines[begin : reader.line_num]), len(fields)))
+            begin = reader.line_num
+    rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    records = landing.assemble_records(lines, chunk_lines=4)
+    got = records.select("file_name", "line_no", "text", F.size(landing.split_fields(F.col("text")))).collect()
+    closed = {r[:2] for r in want if r[0] == "long.csv" or r[2] != "\n".join(files[r[0]][r[1] - 1 :])}
+    assert {tuple(r)[:3] for r in got} == {r[:3] for r in want}
+    assert {tuple(r) for r in got if tuple(r)[:2] in closed} == {r for r in want if r[:2] in closed}
+
+
 def test_ingest_from_csv_files(spark, tmp_path):
     from riskloom.plans.ingest import secure_ingest_files
 
@@ -360,7 +385,7 @@ def test_ingest_from_csv_files(spark, tmp_path):
     assert row["user_id"] == hashlib.sha256(b"5").hexdigest()
     import os
 
-    assert sorted(d for d in os.listdir(tmp_path / "out") if d.startswith("secured_")) == [
+    assert sorted(d for d in os.listdir(tmp_path / "out" / "v00000001") if d.startswith("secured_")) == [
         "secured_a_export.parquet",
         "secured_b_export.parquet",
     ]
