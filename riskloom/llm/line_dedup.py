@@ -1,11 +1,15 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared without case, punctuation and the values of digits. Equal
-ones are counted as one line. The others get a 128-bit SimHash of their words,
-cut into four blocks: two hashes that differ in at most three bits agree in a
-block. Lines that share a block are compared by edit distance. Of each group of
-connected lines, the first occurrence in the corpus (by ``doc_id``, then line)
-stays. Lines under ``MIN_WORDS`` words are too common to tell and always stay.
+ones are counted as one line. The others are compared by edit distance if they
+share one of these:
+
+- a block of the 128-bit SimHash of their words, which is cut into four;
+- one of each line's rarest pairs of neighbouring words. So many pairs are taken
+  that lines of the required similarity always share one (prefix filter).
+
+Of each group of connected lines, the first occurrence in the corpus (by
+``doc_id``, then line) stays. Lines under ``MIN_WORDS`` words are too common to tell and always stay.
 """
 
 from __future__ import annotations
@@ -19,12 +23,15 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import text_slices
 from riskloom.llm.components import connected_components
-from riskloom.llm.words import hash_spans, mix, text_bytes
+from riskloom.llm.words import Words, hash_spans, mix, text_bytes
 from riskloom.operators.joins import broadcast_if_small, materialize
 
 MIN_WORDS = 5
 MIN_EDIT_SIMILARITY = 0.85
 BLOCKS = 4
+COUNTERS = 1 << 20
+BUCKET_LINES = 20_000
+LEAST_BUCKETS = 48
 NOT_A_WORD = re.compile(r"[\x00-/:-@\[-`{-\x7f]+")
 ZEROS = dict.fromkeys(map(ord, "123456789"), "0")
 
@@ -33,6 +40,7 @@ _LETTER[65:91] += 32
 _LETTER[48:58] = 48
 _IN_WORD = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _PLACE = np.uint64(0xD6E8FEB86659FD93)
+_POSTING = np.dtype([("part", np.uint32), ("key", np.int64)])
 
 
 def _simhashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -44,43 +52,164 @@ def _simhashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.packbits(2 * ones > words[:, None], axis=1).view(np.int32)
 
 
+def _line_starts(content: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where each line of the texts starts."""
+    return np.sort(np.concatenate([starts[:-1], np.flatnonzero(content == 10) + 1]), kind="stable")
+
+
+def _sketches(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """256 bits per line; each of its words flips one. Lines differ in at most as many bits as words."""
+    flips = np.zeros((len(hashes), 4), np.uint64)
+    flips[np.arange(len(hashes)), (hashes >> np.uint64(6) & np.uint64(3)).astype(np.int64)] = np.uint64(1) << (hashes & np.uint64(63))
+    return np.bitwise_xor.reduceat(flips, at, axis=0)
+
+
+def _long_lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lines with enough words to compare: their positions, word hashes, where each starts in these, and keys."""
+    sizes = np.diff(words.offsets)
+    kept = np.flatnonzero(sizes >= MIN_WORDS)
+    hashes = words.hashes[np.repeat(sizes >= MIN_WORDS, sizes)]
+    at = np.cumsum(sizes[kept]) - sizes[kept]
+    return kept, hashes, at, _keys(hashes, at, sizes[kept])
+
+
+def _keys(hashes: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash for the words from each start to the next."""
+    if not len(at):
+        return np.empty(0, np.int64)
+    powers = np.cumprod(np.full(int(sizes.max()), _PLACE), dtype=np.uint64)
+    place = np.arange(len(hashes)) - np.repeat(at, sizes)
+    return mix(np.add.reduceat(hashes * powers[place], at)).view(np.int64)
+
+
+def _plain_texts(docs: DataFrame) -> DataFrame:
+    return docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
 def describe_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (from 0), ``key`` (equal for equal lines) and the SimHash ``blocks``."""
+    """``doc_id``, ``line`` (from 0), ``key`` (equal for equal lines), ``size`` in words and ``sketch``.
+
+    Short lines have no row.
+    """
 
     def run(batches):
         for part in text_slices(batches):
             content, starts = text_bytes(part.column("text"))
-            breaks = np.flatnonzero(content == 10) + 1
-            begins = np.sort(np.concatenate([starts[:-1], breaks]), kind="stable")
+            begins = _line_starts(content, starts)
             doc = np.searchsorted(starts[:-1], begins, "right") - 1
             # A break at the very end of a text opens an empty last line there, not in the next text.
             firsts = np.searchsorted(begins, starts[:-1], "left")
             line = np.arange(len(begins)) - firsts[doc]
             words = hash_spans(content, np.append(begins, len(content)), _LETTER, _IN_WORD)
-            sizes = np.diff(words.offsets)
-            kept = np.flatnonzero(sizes >= MIN_WORDS)
-            if not len(kept):
-                continue
-            powers = np.cumprod(np.full(int(sizes.max()), _PLACE), dtype=np.uint64)
-            used = np.flatnonzero(np.repeat(sizes >= MIN_WORDS, sizes))
-            hashes, ends = words.hashes[used], np.cumsum(sizes[kept])
-            at = ends - sizes[kept]
-            place = np.arange(len(hashes)) - np.repeat(at, sizes[kept])
-            keys = mix(np.add.reduceat(hashes * powers[place], at))
-            blocks = _simhashes(hashes, at)
+            kept, hashes, at, keys = _long_lines(words)
+            sketches = _sketches(hashes, at) if len(kept) else np.empty((0, 4), np.uint64)
+            rows = kept
+            sizes = np.diff(words.offsets)[rows]
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("doc_id").take(pa.array(doc[kept])),
-                    pa.array(line[kept], pa.int32()),
-                    pa.array(keys.view(np.int64)),
-                    *[pa.array(np.ascontiguousarray(blocks[:, b])) for b in range(BLOCKS)],
+                    part.column("doc_id").take(pa.array(doc[rows])),
+                    pa.array(line[rows], pa.int32()),
+                    pa.array(keys),
+                    pa.array(sizes, pa.int32()),
+                    pa.array([row.tobytes() for row in sketches], pa.binary()),
                 ],
-                ["doc_id", "line", "key", *[f"block{b}" for b in range(BLOCKS)]],
+                ["doc_id", "line", "key", "size", "sketch"],
             )
 
-    rows = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    schema = "doc_id bigint, line int, key bigint, " + ", ".join(f"block{b} int" for b in range(BLOCKS))
-    return rows.mapInArrow(run, schema)
+    return _plain_texts(docs).mapInArrow(run, "doc_id bigint, line int, key bigint, size int, sketch binary")
+
+
+def _count_words(docs: DataFrame) -> np.ndarray:
+    """How often words occur, in ``COUNTERS`` counters by hash."""
+
+    def run(batches):
+        counts = np.zeros(COUNTERS, np.int64)
+        for part in text_slices(batches):
+            words = hash_spans(*text_bytes(part.column("text")), _LETTER, _IN_WORD)
+            counts += np.bincount(_counter(words.hashes), minlength=COUNTERS)
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(counts[held])], ["counter", "n"])
+
+    found = _plain_texts(docs).mapInArrow(run, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    # At most one row per counter.
+    table, counts = found.toArrow(), np.zeros(COUNTERS, np.float64)
+    counts[table.column("counter").to_numpy()] = table.column("n").to_numpy()
+    return counts
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _rare_pairs(hashes: np.ndarray, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest pairs of neighbouring words of each line, as line numbers and hashes.
+
+    With similarity s, lines of n and m words have at least s(n + m) / 2 words in
+    common, and each inserted or deleted word parts at most one pair of these. So
+    (1.5s - 1)(n + m) - 1 pairs are in common, where m is at least ns / (2 - s).
+    All but that many, and one more, are taken in an order that holds for all lines.
+    """
+    sizes = np.diff(np.append(at, len(hashes)))
+    line = np.repeat(np.arange(len(at)), sizes)
+    first = np.flatnonzero(line[1:] == line[:-1])
+    times = counts[_counter(hashes)]
+    pairs = mix(hashes[first] * _PLACE + hashes[first + 1])
+    rarity = np.log2(1 + times[first] * times[first + 1]).astype(np.uint64)
+    line = line[first]
+    order = np.argsort((line.astype(np.uint64) << np.uint64(35)) | (rarity << np.uint64(28)) | (pairs >> np.uint64(36)))
+    pairs = pairs[order]
+    common = np.ceil((1.5 * MIN_EDIT_SIMILARITY - 1) * 2 * sizes / (2 - MIN_EDIT_SIMILARITY) - 1 - 1e-9)
+    taken = sizes - np.maximum(common, 1)
+    place = np.arange(len(pairs)) - (at - np.arange(len(at)))[line]
+    # A pair with a word that occurs once is in no other line.
+    met = (np.minimum(times[first], times[first + 1]) > 1)[order]
+    chosen = (place < taken[line]) & met
+    return line[chosen], pairs[chosen]
+
+
+def _shared_parts(table: pa.Table) -> pa.Table:
+    """For one bucket: the lines of each block or word pair that several lines have."""
+    rows = np.concatenate([np.frombuffer(r, _POSTING) for r in table.column("postings").to_pylist()])
+    rows = rows[np.lexsort((rows["key"], rows["part"]))]
+    again = (rows["part"][1:] == rows["part"][:-1]) & (rows["key"][1:] == rows["key"][:-1])
+    rows = rows[np.append(True, ~again)]
+    starts = np.flatnonzero(np.append(True, rows["part"][1:] != rows["part"][:-1]))
+    sizes = np.diff(np.append(starts, len(rows)))
+    several = np.repeat(sizes > 1, sizes)
+    value = (rows["part"].astype(np.int64) << 24) + table.column("bucket")[0].as_py()
+    return pa.table({"value": value[several], "key": rows["key"][several]})
+
+
+def lines_with_shared_parts(docs: DataFrame, n_lines: int) -> DataFrame:
+    """``value`` and ``key`` of the lines that share a SimHash block or one of their rarest word pairs."""
+    counts = _count_words(docs)
+    n_buckets = LEAST_BUCKETS + n_lines // BUCKET_LINES
+
+    def run(batches):
+        for part in text_slices(batches):
+            content, starts = text_bytes(part.column("text"))
+            begins = np.append(_line_starts(content, starts), len(content))
+            _, hashes, at, keys = _long_lines(hash_spans(content, begins, _LETTER, _IN_WORD))
+            if not len(at):
+                continue
+            line, parts = _rare_pairs(hashes, at, counts)
+            blocks = mix(_simhashes(hashes, at).view(np.uint32) + (np.arange(BLOCKS, dtype=np.uint64) << np.uint64(32)))
+            line = np.concatenate([line, np.repeat(np.arange(len(at)), BLOCKS)])
+            parts = np.concatenate([parts, blocks.ravel()])
+            _, first = np.unique(keys, return_index=True)
+            new = np.isin(line, first)
+            line, parts = line[new], parts[new]
+            bucket = (parts >> np.uint64(32)) % np.uint64(n_buckets)
+            order = np.argsort(bucket, kind="stable")
+            postings = np.empty(len(order), _POSTING)
+            postings["part"], postings["key"] = parts[order].astype(np.uint32), keys[line[order]]
+            cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
+            held = np.flatnonzero(np.diff(cuts))
+            data = [postings[cuts[b] : cuts[b + 1]].tobytes() for b in held]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), pa.array(data, pa.binary())], ["bucket", "postings"])
+
+    dealt = _plain_texts(docs).mapInArrow(run, "bucket bigint, postings binary")
+    return dealt.groupBy("bucket").applyInArrow(_shared_parts, "value bigint, key bigint")
 
 
 def edit_similarity(a: list[str], b: list[str]) -> float:
@@ -130,33 +259,78 @@ def _wanted_lines(batches):
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.string())], ["key", "line_text"])
 
 
+def _alike(table: pa.Table):
+    """Positions of rows with one ``value`` whose lines may be similar by size and sketch, in steps.
+
+    The table is sorted by ``value`` and ``key``. Each step compares all rows with
+    those a fixed number of places further on.
+    """
+    value, root = table.column("value").to_numpy(), table.column("root").to_numpy()
+    size = table.column("size").to_numpy()
+    sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, 4)
+    a, step = np.arange(len(value)), 0
+    while len(a):
+        step += 1
+        a = a[a + step < len(value)]
+        a = a[value[a] == value[a + step]]
+        for part in np.array_split(a, len(a) // 1_000_000 + 1):
+            part = part[root[part] != root[part + step]]
+            apart = np.bitwise_count(sketch[part] ^ sketch[part + step]).sum(1, dtype=np.int64)
+            most = (1 - MIN_EDIT_SIMILARITY) * (size[part] + size[part + step]) + 1e-9
+            part = part[np.maximum(apart, np.abs(size[part] - size[part + step])) <= most]
+            yield part, part + step
+
+
+def _first_partners(table: pa.Table) -> pa.Table:
+    """The rows that may be similar to another, each with the first such line as ``partner``."""
+    table = table.sort_by([("value", "ascending"), ("key", "ascending")])
+    partner = np.full(table.num_rows, -1)
+    for a, b in _alike(table):
+        partner[a] = np.where(partner[a] < 0, a, partner[a])
+        partner[b] = a
+    held, key = np.flatnonzero(partner >= 0), table.column("key").to_numpy()
+    return pa.table({"value": table.column("value").to_numpy()[held], "key": key[held], "partner": key[partner[held]]})
+
+
+def _all_partners(table: pa.Table) -> pa.Table:
+    """All pairs of rows that may be similar and aren't connected yet."""
+    table = table.sort_by([("value", "ascending"), ("key", "ascending")])
+    key = table.column("key").to_numpy()
+    pairs = [np.empty((0, 2), np.int64), *(np.stack([key[a], key[b]], 1) for a, b in _alike(table))]
+    pairs = np.unique(np.concatenate(pairs), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
 def link_lines(docs: DataFrame, distinct_lines: DataFrame) -> DataFrame:
-    """Links between different lines that connect all similar ones sharing a block.
+    """Links between different lines that connect all similar ones.
 
-    Each line is compared with the most frequent line of its block. Only one that
-    differs from that is compared with the block's other lines.
+    Of the lines that share a block or word pair, each is first compared with one
+    that may be similar, which connects most of a large group. Then those that may
+    be similar and are still apart are compared.
     """
-    blocks = F.array(*[F.struct(F.lit(b).alias("block"), F.col(f"block{b}").alias("value")) for b in range(BLOCKS)])
-    dealt = distinct_lines.select("key", "n", F.inline(blocks))
-    leaders = dealt.groupBy("block", "value").agg(
-        F.max_by("key", F.struct("n", "key")).alias("leader"), F.count("*").alias("size")
-    )
-    shared = materialize(dealt.join(leaders.filter("size > 1"), ["block", "value"]).select("block", "value", "key", "leader"))
+    long_lines = distinct_lines.filter("sketch is not null")
+    n_lines = long_lines.count()
+    looks = broadcast_if_small(long_lines.select("key", "size", "sketch"))
+    bucket = F.pmod(F.xxhash64("value"), F.lit(LEAST_BUCKETS + n_lines // BUCKET_LINES)).alias("bucket")
+
+    shared = lines_with_shared_parts(docs, n_lines).join(looks, "key")
+    near = shared.select(bucket, "value", "key", F.col("key").alias("root"), "size", "sketch").groupBy("bucket")
+    near = materialize(near.applyInArrow(_first_partners, "value bigint, key bigint, partner bigint"))
     wanted = (
-        distinct_lines.join(shared.select("key").distinct(), "key")
+        distinct_lines.join(near.select("key").distinct(), "key")
         .groupBy(F.col("first.doc_id").alias("doc_id"))
         .agg(F.collect_list(F.struct("key", "first.line")).alias("wanted"))
     )
     texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
     texts = materialize(texts.mapInArrow(_wanted_lines, "key bigint, line_text string").dropDuplicates(["key"]))
-    first = shared.filter("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
-    links = materialize(_similar(first, texts))
-    apart = shared.filter("key != leader").join(
-        links.select(F.col("a").alias("key"), F.col("b").alias("leader")), ["key", "leader"], "left_anti"
-    )
-    others = shared.filter("key != leader").select("block", "value", F.col("key").alias("b"))
-    second = apart.select("block", "value", F.col("key").alias("a")).join(others, ["block", "value"])
-    return links.union(_similar(second.filter("a != b").select("a", "b").distinct(), texts))
+    first = near.filter("key != partner").select(F.greatest("key", "partner").alias("a"), F.least("key", "partner").alias("b"))
+    links = materialize(_similar(first.distinct(), texts))
+    roots = connected_components(links).withColumnRenamed("node", "key")
+    left = near.select("value", "key").join(looks, "key").join(roots, "key", "left")
+    left = left.select(bucket, "value", "key", F.coalesce("root", "key").alias("root"), "size", "sketch")
+    others = left.groupBy("bucket").applyInArrow(_all_partners, "a bigint, b bigint")
+    others = others.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return links.union(_similar(others.join(first, ["a", "b"], "left_anti"), texts))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -165,7 +339,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     distinct_lines = lines.groupBy("key").agg(
         F.min(F.struct("doc_id", "line")).alias("first"),
         F.count("*").alias("n"),
-        *[F.first(f"block{b}").alias(f"block{b}") for b in range(BLOCKS)],
+        F.first("size").alias("size"),
+        F.first("sketch").alias("sketch"),
     )
     distinct_lines = materialize(distinct_lines)
     roots = connected_components(link_lines(docs, distinct_lines)).withColumnRenamed("node", "key")

@@ -145,6 +145,28 @@ def test_line_dedup_keeps_the_first_of_equal_and_similar_lines(spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_line_dedup_finds_all_similar_lines_of_ordinary_length(spark):
+    rng = random.Random(8)
+    lines = []
+    for n in [*range(7, 51)] * 3:
+        line = words(rng, n).split()
+        lines.append(line)
+        for _ in range(2):
+            near = list(line)
+            for _ in range(rng.randint(1, max(1, n // 7))):
+                at = rng.randrange(len(near))
+                near[at : at + 1] = rng.choice([["new"], [], [near[at], "more"]])
+            lines.append(near)
+    root = list(range(len(lines)))
+    for a, b in itertools.combinations(range(len(lines)), 2):
+        if root[a] != root[b] and line_dedup.edit_similarity(lines[a], lines[b]) >= line_dedup.MIN_EDIT_SIMILARITY:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"] for r in got} == {i for i, r in enumerate(root) if i != r}
+
+
 def test_language_model_is_a_distribution(spark, docs):
     from pyspark.sql import functions as F
 
