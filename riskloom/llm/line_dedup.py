@@ -9,7 +9,9 @@ share one of these:
   that lines of the required similarity always share one (prefix filter).
 
 Of each group of connected lines, the first occurrence in the corpus (by
-``doc_id``, then line) stays. Lines under ``MIN_WORDS`` words are too common to tell and always stay.
+``doc_id``, then line) stays. Lines under ``MIN_WORDS`` words, which also holds
+for long ones in scripts without spaces, only count as repeats if they are equal
+in all but white space. Blank lines always stay.
 """
 
 from __future__ import annotations
@@ -35,7 +37,8 @@ LEAST_BUCKETS = 48
 NOT_A_WORD = re.compile(r"[\x00-/:-@\[-`{-\x7f]+")
 ZEROS = dict.fromkeys(map(ord, "123456789"), "0")
 
-_LETTER = np.arange(256, dtype=np.uint8)
+_AS_IS = np.arange(256, dtype=np.uint8)
+_LETTER = _AS_IS.copy()
 _LETTER[65:91] += 32
 _LETTER[48:58] = 48
 _IN_WORD = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
@@ -82,6 +85,18 @@ def _keys(hashes: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(hashes * powers[place], at)).view(np.int64)
 
 
+def _short_lines(content: np.ndarray, begins: np.ndarray, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and keys of those of the ``short`` lines that aren't blank; only white space is ignored."""
+    lengths = np.diff(np.append(begins, len(content)))
+    content = content[np.repeat(short, lengths)]
+    words = hash_spans(content, np.append(0, np.cumsum(lengths[short])), _AS_IS)
+    sizes = np.diff(words.offsets)
+    filled = sizes > 0
+    # Another start than for long lines, so that the two never count as equal.
+    keys = _keys(words.hashes ^ _PLACE, words.offsets[:-1][filled], sizes[filled])
+    return np.flatnonzero(short)[filled], keys
+
+
 def _plain_texts(docs: DataFrame) -> DataFrame:
     return docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
@@ -89,7 +104,7 @@ def _plain_texts(docs: DataFrame) -> DataFrame:
 def describe_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` (from 0), ``key`` (equal for equal lines), ``size`` in words and ``sketch``.
 
-    Short lines have no row.
+    Short lines have no sketch, blank ones no row.
     """
 
     def run(batches):
@@ -103,15 +118,16 @@ def describe_lines(docs: DataFrame) -> DataFrame:
             words = hash_spans(content, np.append(begins, len(content)), _LETTER, _IN_WORD)
             kept, hashes, at, keys = _long_lines(words)
             sketches = _sketches(hashes, at) if len(kept) else np.empty((0, 4), np.uint64)
-            rows = kept
+            few, few_keys = _short_lines(content, begins, np.diff(words.offsets) < MIN_WORDS)
+            rows = np.concatenate([kept, few])
             sizes = np.diff(words.offsets)[rows]
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id").take(pa.array(doc[rows])),
                     pa.array(line[rows], pa.int32()),
-                    pa.array(keys),
+                    pa.array(np.concatenate([keys, few_keys])),
                     pa.array(sizes, pa.int32()),
-                    pa.array([row.tobytes() for row in sketches], pa.binary()),
+                    pa.array([row.tobytes() for row in sketches] + [None] * len(few), pa.binary()),
                 ],
                 ["doc_id", "line", "key", "size", "sketch"],
             )

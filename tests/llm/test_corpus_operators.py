@@ -139,12 +139,19 @@ def test_line_dedup_keeps_the_first_of_equal_and_similar_lines(spark, empty):
     line = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200))
     rows = [(1, f"{line}\nOk."), (2, f"{line.upper()}!\nOk."), (3, line.replace("wordaa ", "")), (4, None), (5, "quite another line of text"), (None, line)]
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    assert got[1] == f"{line}\nOk." and got[2] == "Ok." and got[4] is None
+    assert got[1] == f"{line}\nOk." and got[2] == "" and got[4] is None
     assert got[5] == "quite another line of text" and got[None] == line
     assert line_dedup.edit_similarity("a b c d".split(), "a c d e".split()) == 0.75
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_line_dedup_cuts_exact_repeats_of_short_lines(spark):
+    unspaced = "这是一行没有空格的文字，它在语料中出现了两次。"
+    rows = [(1, f"Read more\n\n{unspaced}\nPage 3\n* * *"), (2, f"Page 4\n\n Read  more\n{unspaced}\n* * *\nread more")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [rows[0][1], "Page 4\n\nread more"]
+
+
 def test_line_dedup_finds_all_similar_lines_of_ordinary_length(spark):
     rng = random.Random(8)
     lines = []
