@@ -12,7 +12,7 @@ import numpy as np
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = len(KINDS) + 1  # 0: no personal data
-HIDDEN = 12
+HIDDEN = 24
 WINDOW = 64
 SIGNS = " \n@.-+()_%/:,'\"=#*|!"
 CLASSES = len(SIGNS) + 5
@@ -155,7 +155,7 @@ def start_weights(seed: int = 3) -> dict[str, np.ndarray]:
 
 
 @lru_cache(maxsize=1)
-def trained_weights(windows: int = 2000, epochs: int = 8, batch: int = 50) -> dict[str, np.ndarray]:
+def trained_weights(windows: int = 6000, epochs: int = 8, batch: int = 50) -> dict[str, np.ndarray]:
     """Train with Adam on invented windows; the result is the same on every run."""
     x, y = training_windows(windows)
     w = start_weights()

@@ -224,6 +224,21 @@ def test_network_tells_clean_from_noisy_texts(docs):
     assert quality_cnn.score_quality(docs, weights).filter("score between 0 and 1").count() == docs.count()
 
 
+def test_tagger_finds_whole_spans_in_each_format():
+    rng = random.Random(12)
+    formats = ["000-000-0000", "(000) 000-0000", "000.000.0000", "+0 (000) 000-0000", "+00 000 000 0000", "+00000000000"]
+    formats += ["0" * 16, "0000 0000 0000 0000", "0000-0000-0000-0000", "100.00.200.0", "jo.00@mail.example.com"]
+    for form in formats:
+        texts, spans = [], []
+        for _ in range(100):
+            value = re.sub("0", lambda _: rng.choice("123456789"), form)
+            before = words(rng, rng.randint(1, 20)) + " "
+            texts.append(f"{before}{value} {words(rng, rng.randint(1, 20))}")
+            spans.append((len(before), len(before) + len(value)))
+        found = personal_data.tagged_spans(texts, span_tagger.trained_weights())
+        assert sum(span in [(a, b) for a, _, b in f] for span, f in zip(spans, found)) >= 95, form
+
+
 def test_tagger_adds_to_the_patterns(docs):
     x, y = span_tagger.training_windows(200, seed=11)
     assert (span_tagger.decode(x, span_tagger.trained_weights()) == y).mean() > 0.95
