@@ -228,16 +228,20 @@ def _prefix_groups(sets: DataFrame) -> DataFrame:
 
 def find_links(docs: DataFrame, described: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between set keys that connect all linked sets."""
-    keep = sets_with_company(docs, described)
+    keep = materialize(sets_with_company(docs, described))
     chosen = described.join(keep, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
 
+    # An id doesn't tell which set a text has: rows may have none, or repeat one.
     def run(batches):
         for part in text_slices(batches):
-            data = pa.array([s.tobytes() for s in shingle_sets(part.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("set_key"), data], ["set_key", "shingles"])
+            sets = shingle_sets(part.column("text"))
+            keys, data = pa.array(map(_set_key, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([keys, data], ["set_key", "shingles"])
 
-    texts = _texts(docs).join(chosen, "doc_id").select("set_key", "text")
-    sets = materialize(texts.mapInArrow(run, "set_key bigint, shingles binary").dropDuplicates(["set_key"]))
+    texts = _texts(docs)
+    texts = texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").union(texts.filter("doc_id is null"))
+    sets = texts.mapInArrow(run, "set_key bigint, shingles binary").join(keep, "set_key", "left_semi")
+    sets = materialize(sets.dropDuplicates(["set_key"]))
     groups = _prefix_groups(sets)
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
     # state: is a query of this set still due, and in which order

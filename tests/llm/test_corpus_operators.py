@@ -135,6 +135,17 @@ def test_similarity_join_finds_the_components_of_all_pairs(docs, texts, empty):
     assert ngram_join.link_documents(empty).count() == 0
 
 
+def test_similarity_join_links_through_rows_without_id(spark):
+    def changed(text, *places):
+        return " ".join("new" if i in places else w for i, w in enumerate(text.split()))
+
+    base = words(random.Random(4), 100)
+    near = changed(base, 20, 40)
+    rows = [(1, changed(base, 60, 80)), (None, base), (None, near), (2, changed(near, 10, 30))]
+    got = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [r["component_id"] for r in got] == [1] * 4
+
+
 def test_line_dedup_keeps_the_first_of_equal_and_similar_lines(spark, empty):
     line = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200))
     rows = [(1, f"{line}\nOk."), (2, f"{line.upper()}!\nOk."), (3, line.replace("wordaa ", "")), (4, None), (5, "quite another line of text"), (None, line)]
