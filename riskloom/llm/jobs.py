@@ -20,6 +20,8 @@ from riskloom.llm import (
     personal_data,
     quality_cnn,
     quality_rules,
+    sharding,
+    token_alignment,
     url_filter,
     weighted_sampling,
 )
@@ -107,3 +109,22 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is to a backoff model trained on six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return backoff_lm.score_texts(read_table(spark, data_dir, "documents"), held_out)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document."""
+    return token_alignment.align(
+        read_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model")
+    )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen shards of documents with nearly equal bytes; equal texts share a shard."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash")
+    )
+    dealt = sharding.assign_shards(docs, group="text_hash", size="size", shards=16)
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
