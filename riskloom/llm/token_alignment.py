@@ -41,9 +41,8 @@ FAN_IN = 8
 LEVELS = 4
 # Text bytes whose distinct links are counted and looked up together.
 COUNTED_BYTES = 16 << 20
-# Words remembered with their tokens by each Python worker, and the longest of them.
-KNOWN_WORDS = 200_000
-KNOWN_WORD_CHARS = 40
+# Characters of the words that each Python worker remembers with their tokens.
+KNOWN_CHARS = 4 << 20
 
 SPACE = "▁"
 # A space and all that follows up to the next space that comes after another kind of character.
@@ -74,31 +73,60 @@ class TokenPair:
             for i, piece in enumerate(pieces)
         ]
         self.second_sizes = np.array([len(b) for b in self.second_bytes])
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def word(self, word: str) -> tuple[bytes, bytes] | None:
-        """Ids of a word that starts with a space; None if the second tokenizer changes its bytes."""
-        second = self.second.encode(word[1:]) if len(word) > 1 else self.lone_space
-        if b"".join([self.second_bytes[i] for i in second]) != word.encode():
-            found = None
-        else:
-            found = np.array(self.first.encode_ordinary(word), "<u4").tobytes(), np.array(second, "<u4").tobytes()
-        if len(word) <= KNOWN_WORD_CHARS:
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
-            self.known[word] = found
-        return found
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known words: their ids of either kind, and those that the second tokenizer changes."""
+        self.first_ids: dict[str, bytes] = {}
+        self.second_ids: dict[str, bytes] = {}
+        self.changed: set[str] = set()
+        self.known_chars = 0
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words that start with a space.
+
+        All of them are encoded as one text and told apart by their sizes. A word
+        that ends in white space, as only a text's last can, would not stay apart.
+        """
+        apart = [word for word in words if word[-1].isspace()]
+        joined = [word for word in words if not word[-1].isspace()]
+        if joined and not self._learn_text(joined):
+            apart = words
+        for word in apart:
+            if not self._learn_text([word]):
+                self.changed.add(word)
+                self.first_ids[word] = self.second_ids[word] = b""
+        self.known_chars += sum(map(len, words))
+
+    def _learn_text(self, words: list[str]) -> bool:
+        """Encode the words as one text; False if the second tokenizer changes its bytes."""
+        text = "".join(words)
+        second = self.second.encode(text[1:]) or self.lone_space
+        if b"".join([self.second_bytes[i] for i in second]) != text.encode():
+            return False
+        ends = np.cumsum([len(word.encode()) for word in words])
+        kinds = (
+            (self.first.encode_ordinary(text), self.first_sizes, self.first_ids),
+            (second, self.second_sizes, self.second_ids),
+        )
+        for numbers, sizes, ids in kinds:
+            numbers = np.array(numbers, "u4")
+            stops = np.searchsorted(np.cumsum(sizes[numbers]), ends, "right") * 4
+            content = numbers.tobytes()
+            starts = [0, *stops.tolist()]
+            ids.update({word: content[start:stop] for word, start, stop in zip(words, starts, starts[1:])})
+        return True
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of a text that starts with a space; None if the second tokenizer changes its bytes."""
-        known, first, second = self.known, [], []
-        for word in WORD.findall(text):
-            found = known[word] if word in known else self.word(word)
-            if found is None:
-                return None
-            first.append(found[0])
-            second.append(found[1])
-        return np.frombuffer(b"".join(first), "<u4"), np.frombuffer(b"".join(second), "<u4")
+        if self.known_chars > KNOWN_CHARS:
+            self.forget()
+        words = WORD.findall(text)
+        if new := set(words).difference(self.first_ids):
+            self.learn(list(new))
+        if self.changed and not self.changed.isdisjoint(words):
+            return None
+        return tuple(np.frombuffer(b"".join(map(ids.__getitem__, words)), "u4") for ids in (self.first_ids, self.second_ids))
 
 
 @lru_cache(maxsize=2)
