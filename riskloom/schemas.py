@@ -103,5 +103,6 @@ TABLES = {
     "card_transactions": CARD_TRANSACTIONS,
     "hospital_visits": HOSPITAL_VISITS,
     "landing_lines": LANDING_LINES,
+    "drifted_exports": LANDING_LINES,
     "leaderboard_history": LEADERBOARD_HISTORY,
 }

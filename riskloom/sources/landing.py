@@ -29,7 +29,9 @@ CHUNK_LINES = 65536
 NULL_TOKENS = ("NA",)
 # One field after its comma: a quoted run (quotes doubled inside) or any text up to the next comma.
 # Possessive groups keep long fields from exhausting the stack.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# Text behind the closing quote belongs to the field.
+FIELD_PATTERN = r',((?:"(?:[^"]++|"")*+")?+[^,]*+)'
+QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 # One field that ends on its line. What is left of a line without these is an open quoted field.
 CLOSED_FIELD_PATTERN = r',(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
 
@@ -186,6 +188,24 @@ def _typed(value: F.Column, data_type: T.DataType) -> F.Column:
     return value.try_cast(data_type)
 
 
+def with_headers(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(headers, body): column names per file as ``_header``, and all other records with their
+    raw ``_fields`` and their file's ``_header``."""
+    tokens = materialize(records.withColumn("_fields", split_fields(F.col("text"))))
+    headers = tokens.where("is_header").select("file_name", F.transform("_fields", unquote_expr).alias("_header"))
+    # One row per file; adaptive execution broadcasts it when measured small.
+    return headers, tokens.where(~F.col("is_header")).join(headers, "file_name")
+
+
+def split_by_field_count(body: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good, rejects): records with as many fields as their header, and a report of the others."""
+    field_count, expected = F.size("_fields"), F.size("_header")
+    rejects = body.where(field_count != expected).select(
+        "file_name", "line_no", field_count.alias("field_count"), expected.alias("expected_count"), F.col("text").alias("raw_text")
+    )
+    return body.where(field_count == expected), rejects
+
+
 def parse_records(records: DataFrame, schema: T.StructType | None = EXPORT_SCHEMA) -> tuple[DataFrame, DataFrame]:
     """Parse assembled records against their file's header.
 
@@ -195,22 +215,12 @@ def parse_records(records: DataFrame, schema: T.StructType | None = EXPORT_SCHEM
     header's: file_name, line_no, field_count, expected_count, raw_text.
     Without a schema, every header column of the first file is read as text.
     """
-    tokens = materialize(records.withColumn("_fields", split_fields(F.col("text"))))
-    headers = tokens.where("is_header").select(
-        "file_name", F.transform("_fields", lambda t: unquote_expr(t)).alias("_header")
-    )
+    headers, body = with_headers(records)
     if schema is None:
         first = headers.orderBy("file_name").select("_header").first()
         names = list(first["_header"]) if first else []
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    # One row per file; adaptive execution broadcasts it when measured small.
-    body = tokens.where(~F.col("is_header")).join(headers, "file_name")
-    field_count = F.size("_fields")
-    expected = F.size("_header")
-    rejects = body.where(field_count != expected).select(
-        "file_name", "line_no", field_count.alias("field_count"), expected.alias("expected_count"), F.col("text").alias("raw_text")
-    )
-    good = body.where(field_count == expected)
+    good, rejects = split_by_field_count(body)
     columns = []
     for field in schema.fields:
         position = F.array_position("_header", field.name)
@@ -220,21 +230,50 @@ def parse_records(records: DataFrame, schema: T.StructType | None = EXPORT_SCHEM
     return rows, rejects
 
 
+def _is_quoted(token: F.Column) -> F.Column:
+    return token.startswith('"') & token.rlike(QUOTED_PATTERN)
+
+
 def unquote_expr(token: F.Column) -> F.Column:
-    quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)
-    inner = F.regexp_replace(F.substring(token, 2, 1 << 30), '"$', "")
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(token)
+    """Text of a raw token: outer quotes removed, doubled quotes undone, text behind the quotes kept."""
+    inner = F.regexp_replace(F.regexp_extract(token, QUOTED_PATTERN, 1), '""', '"')
+    return F.when(_is_quoted(token), F.concat(inner, F.regexp_extract(token, QUOTED_PATTERN, 2))).otherwise(token)
 
 
 def unquote_column(token: F.Column, null_tokens=NULL_TOKENS) -> F.Column:
-    """Field value of a raw token: outer quotes removed, doubled quotes undone;
-    an unquoted empty field or a null token (``NA``) is null."""
-    quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)
+    """Field value of a raw token; an unquoted empty field or a null token (``NA``) is null."""
     value = unquote_expr(token)
-    missing = (~quoted & (token == F.lit(""))) | value.isin(*null_tokens)
+    missing = (token == F.lit("")) | value.isin(*null_tokens)
     return F.when(missing, F.lit(None).cast("string")).otherwise(value)
 
 
 def read_exports(lines: DataFrame, schema: T.StructType | None = EXPORT_SCHEMA, suffix: str = CSV_SUFFIX) -> tuple[DataFrame, DataFrame]:
     """Parse every export file among the landed lines: (rows, rejects)."""
     return parse_records(assemble_records(csv_lines(lines, suffix)), schema)
+
+
+def value_of(named: str, name: str) -> F.Column:
+    """Value of column ``name`` in an array of (column_name, value), null if it isn't there."""
+    return F.get(F.filter(named, lambda c: c["column_name"] == name), F.lit(0))["value"]
+
+
+def read_drifted_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parse exports whose headers differ: (headers, rows, rejects).
+
+    Columns are matched by lower-cased name, wherever they stand. ``rows`` has the
+    columns of a user export under their lower-cased names, null where a file lacks
+    one, and ``extras``: the file's other columns as (column_name, value), by name.
+    ``headers`` has each file's column names in lower case.
+    """
+    headers, body = with_headers(assemble_records(csv_lines(lines)))
+    lowered = F.transform("_header", F.lower)
+    good, rejects = split_by_field_count(body)
+    known = {field.name.lower(): field.dataType for field in EXPORT_SCHEMA.fields}
+    named = F.zip_with(lowered, "_fields", lambda n, token: F.struct(n.alias("column_name"), unquote_column(token).alias("value")))
+    good = good.select("file_name", "line_no", F.array_sort(named).alias("_named"))
+    columns = []
+    for name, data_type in known.items():
+        columns.append(_typed(value_of("_named", name), data_type).alias(name))
+    extras = F.filter("_named", lambda c: ~c["column_name"].isin(*known))
+    rows = good.select("file_name", "line_no", *columns, extras.alias("extras"))
+    return headers.select("file_name", lowered.alias("columns")), rows, rejects

@@ -12,6 +12,8 @@ folder writes its files into the next version folder there.
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -131,3 +133,30 @@ def write_versioned(spark: SparkSession, df: DataFrame, table_path: str, tag: st
 def write_versioned_csv(spark: SparkSession, df: DataFrame, table_path: str) -> str:
     """Write a small report as CSV with a header, as the next version of the store."""
     return write_csv(df, next_version_path(spark, table_path))
+
+
+def write_tables(rows: DataFrame, name: str, out: str, names: Iterable[str]) -> None:
+    """Write one Parquet table per value of column ``name`` into ``out``, all in one pass over the rows.
+
+    Every one of ``names`` gets a table, an empty one if it has no rows. Tables
+    appear one by one, each of them complete.
+    """
+    spark = rows.sparkSession
+    staging = f"{out}/.staging-{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy(name).parquet(f"{staging}/tables")
+    rows.drop(name).limit(0).write.parquet(f"{staging}/empty")
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs, staged = _fs(spark, f"{staging}/tables")
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    written = {}
+    for status in fs.listStatus(staged):
+        folder = status.getPath().getName()
+        if folder.startswith(f"{name}="):
+            written[unescape(folder.removeprefix(f"{name}="))] = status.getPath()
+    for table in sorted({*names, *written}):
+        target = jvm.org.apache.hadoop.fs.Path(out, table)
+        if table in written:
+            fs.rename(written[table], target)
+        else:
+            jvm.org.apache.hadoop.fs.FileUtil.copy(fs, _fs(spark, f"{staging}/empty")[1], fs, target, False, conf)
+    fs.delete(_fs(spark, staging)[1], True)  # made above
