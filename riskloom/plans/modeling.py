@@ -10,6 +10,7 @@ the whole chain.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -17,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators import encoding, leaderboard, models, smote, split
+from riskloom.operators import encoding, folds, history, leaderboard, models, smote, split
 from riskloom.operators.metrics import scorecard
+from riskloom.operators.ranking import global_row_number
 from riskloom.plans.risk_report import feature_frame
+from riskloom.session import run_dir
 from riskloom.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -30,6 +33,9 @@ TARGET = "is_fraud_risk"
 SEED = 42
 TEST_FRACTION = 0.2
 NEIGHBOURS = 5
+FOLDS = 5
+# Months that the monthly training set covers, by their first days.
+FIRST_MONTH, LAST_MONTH = dt.date(2025, 2, 1), dt.date(2026, 12, 1)
 
 FOREST_BASELINE = "Random Forest (Baseline)"
 FOREST_SMOTE = "Random Forest + SMOTE"
@@ -284,3 +290,60 @@ def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None
         BOOSTED_SMOTE: score_boosted(spark, prepared, balanced),
     }
     return _record(spark, prepared, data_dir, scored, (FOREST_ALIAS,), output_dir)
+
+
+def _fit_on_fold(spark: SparkSession, train: DataFrame, rows: DataFrame, features: list[str], out: str) -> DataFrame:
+    """(user_id, fold, label, probability) of ``rows`` from a balanced forest fitted on ``train`` and saved in ``out``.
+
+    A class of fewer than two rows can't be balanced and is only weighted. Without
+    rows of both classes there is nothing to learn: the probability is then the share of class 1.
+    """
+    counts = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
+    if len(counts) < 2:
+        return rows.select(KEY, "fold", F.col(LABEL), F.lit(float(1 in counts)).alias("probability"))
+    if min(counts.values()) > 1:
+        train, _ = smote.smote(train, features, KEY, LABEL, NEIGHBOURS, SEED)
+        train = spark.read.parquet(sinks.write_parquet(train, f"{out}/balanced"))
+    model = models.fit(models.random_forest(100, SEED, weight_col="weight"), with_class_weights(train), features)
+    models.save(model, f"{out}/model")
+    scored = models.predict(model, rows, features, KEY, LABEL).select(KEY, "probability")
+    return rows.select(KEY, "fold", LABEL).join(scored, KEY)
+
+
+def score_every_user(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Risk score and rank of every user, from a forest that never saw that user.
+
+    Labelled users are dealt into five folds, each scored by a forest fitted on the
+    other four. Users without a label are scored by the forest of all labelled
+    users, which stays in ``models/all`` for users to come.
+    """
+    out = sinks.job_folder(spark, "score_every_user", output_dir)
+    matrix, dictionary = build_model_matrix(feature_frame(spark, data_dir))
+    sinks.write_parquet(dictionary, f"{out}/encoding_dictionary")
+    labels = tables.users(spark, data_dir).select(KEY, F.col(TARGET).cast("int").alias(LABEL))
+    dealt = folds.balanced_folds(labels.where(F.col(LABEL).isNotNull()), KEY, FOLDS, SEED)
+    rows = matrix.drop(LABEL).join(labels, KEY).join(dealt, KEY, "left")
+    rows = spark.read.parquet(sinks.write_parquet(rows, f"{out}/model_matrix"))
+    features = model_features(matrix)
+
+    def score(name: str, train: DataFrame, unseen: DataFrame) -> DataFrame:
+        return _fit_on_fold(spark, train, unseen, features, f"{out}/models/{name}")
+
+    labelled = rows.where(F.col("fold").isNotNull())
+    scored = folds.cross_fit(labelled, rows.where(F.col("fold").isNull()), FOLDS, score)
+    scored = spark.read.parquet(sinks.write_parquet(scored, f"{out}/scores"))
+    ranked = global_row_number(scored, [F.desc("probability"), F.asc(KEY)], name="risk_rank")
+    return ranked.select(KEY, "fold", LABEL, "probability", "risk_rank")
+
+
+def monthly_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each user's measures as known at the start of each month, and whether fraud was flagged in it.
+
+    Written as the next version of ``<output_dir>/monthly_training_set``, which replaces the earlier one for readers.
+    """
+    out = f"{output_dir or run_dir(spark, 'monthly_training_set')}/monthly_training_set"
+    measures = history.monthly_measures(
+        tables.users(spark, data_dir), tables.transactions(spark, data_dir), tables.visits(spark, data_dir), FIRST_MONTH, LAST_MONTH
+    )
+    sinks.write_versioned(spark, measures, out)
+    return sinks.read_versioned(spark, out)

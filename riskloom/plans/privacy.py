@@ -6,13 +6,22 @@ and every aggregate over masked data equals the one over raw data.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.operators import features, masking
+from riskloom.functions.hashing import sha256_hex
+from riskloom.operators import erasure, features, masking
+from riskloom.operators.joins import materialize
 from riskloom.plans.risk_report import risk_posterior_from_features
-from riskloom.sources import sinks, tables
+from riskloom.session import run_dir
+from riskloom.sources import landing, sinks, tables
+
+log = logging.getLogger(__name__)
 
 RAW_TABLES = ("user_profiles", "card_transactions", "hospital_visits")
+LANDED_TABLES = ("landing_lines", "drifted_exports")
 
 
 def sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +89,60 @@ def masked_risk_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     written = spark.read.parquet(sinks.write_parquet(built, f"{out}/feature_table"))
     _, report = risk_posterior_from_features(spark, written, out)
     return report
+
+
+def _stored_table(spark: SparkSession, store: str, name: str, first: DataFrame) -> DataFrame:
+    """Newest version of a table in ``store``; ``first`` is stored where there is none yet."""
+    path = f"{store}/{name}"
+    if not sinks.committed_versions(spark, path):
+        sinks.write_versioned(spark, first, path)
+    return sinks.read_versioned(spark, path)
+
+
+def erase_users(spark: SparkSession, data_dir: str, requests: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Erase the users of ``requests`` (``user_id``) from all stored tables; reports the rows removed for each.
+
+    ``output_dir`` holds the raw, landed and masked tables and the feature table, each
+    as a versioned table. Those it lacks are first taken from ``data_dir``. Every table
+    gets a new version without the users, complete or not at all; tables in which
+    nothing is left to erase keep theirs. So a stopped erasure is finished by running
+    it again, and a run after that removes nothing. Earlier versions still hold the
+    users until their owner deletes them.
+    """
+    store = output_dir or run_dir(spark, "erase_users")
+    keys = materialize(requests.select("user_id").where(F.col("user_id").isNotNull()).distinct())
+    digests = keys.select(sha256_hex(F.col("user_id"), keys.schema["user_id"].dataType).alias("user_id"))
+    raw = {name: _stored_table(spark, store, name, tables.read_table(spark, data_dir, name)) for name in RAW_TABLES}
+    landed = {name: _stored_table(spark, store, name, tables.read_table(spark, data_dir, name)) for name in LANDED_TABLES}
+    built = features.build_feature_table(*raw.values())
+    derived = {"feature_table": (_stored_table(spark, store, "feature_table", built), keys)}
+    for name in RAW_TABLES:
+        masked = _stored_table(spark, store, f"masked_{name}", masking.mask_sensitive(raw[name], name))
+        derived[f"masked_{name}"] = masked, digests
+
+    records = {name: materialize(landing.records_of_users(lines).join(keys, "user_id", "left_semi")) for name, lines in landed.items()}
+    counted = {
+        "profile_rows": erasure.rows_per_key(raw["user_profiles"], keys, "profile_rows"),
+        "transaction_rows": erasure.rows_per_key(raw["card_transactions"], keys, "transaction_rows"),
+        "visit_rows": erasure.rows_per_key(raw["hospital_visits"], keys, "visit_rows"),
+        "landed_records": erasure.rows_per_key(records["landing_lines"].unionByName(records["drifted_exports"]), keys, "landed_records"),
+    }
+    report = keys
+    for found in counted.values():
+        report = report.join(found, "user_id", "left")
+    report = materialize(report.select("user_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counted]))
+
+    def replace(name: str, kept: DataFrame, removed: DataFrame) -> None:
+        if removed.isEmpty():
+            log.info("nothing to erase from %s", name)
+        else:
+            log.info("wrote %s", sinks.write_versioned(spark, kept, f"{store}/{name}"))
+
+    # Derived tables go first, so that none outlasts its source.
+    for name, (rows, of_users) in derived.items():
+        replace(name, erasure.without_keys(rows, of_users), rows.join(of_users, "user_id", "left_semi"))
+    for name, lines in landed.items():
+        replace(name, erasure.without_records(lines, records[name]), records[name])
+    for name, rows in raw.items():
+        replace(name, erasure.without_keys(rows, keys), rows.join(keys, "user_id", "left_semi"))
+    return report

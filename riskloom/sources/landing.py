@@ -277,3 +277,20 @@ def read_drifted_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFr
     extras = F.filter("_named", lambda c: ~c["column_name"].isin(*known))
     rows = good.select("file_name", "line_no", *columns, extras.alias("extras"))
     return headers.select("file_name", lowered.alias("columns")), rows, rejects
+
+
+def records_of_users(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, last_line, user_id) of all landed records whose user id is a number.
+
+    Files end in ``.csv`` in any case. The id stands where the file's header, in any
+    case, has ``user_id``. Records with the wrong field count take part.
+    """
+    exports = lines.where(F.lower("file_name").endswith(CSV_SUFFIX))
+    _, body = with_headers(assemble_records(exports))
+    place = F.array_position(F.transform("_header", F.lower), "user_id").cast("int")
+    token = F.when(place > 0, F.get("_fields", place - 1))
+    value = unquote_column(token)
+    number = F.when(value.rlike(r"\A[0-9]+\z"), F.regexp_replace(value, "^0+(?=[0-9])", "").try_cast("bigint"))
+    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    rows = body.select("file_name", "line_no", (F.col("line_no") + breaks).alias("last_line"), number.alias("user_id"))
+    return rows.where(F.col("user_id").isNotNull())
