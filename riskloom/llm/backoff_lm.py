@@ -169,7 +169,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     words = count_words(texts.filter(~F.col("held_out"))).withColumn("part", F.pmod("word", F.lit(TABLE_PARTITIONS)))
     words.write.partitionBy("part").parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words").drop("part")
+    # Without training texts there are no files to take the columns from.
+    words = spark.read.schema("word bigint, total bigint").parquet(f"{folder}/words")
     n_tokens, n_words = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
     few = words.filter(F.col("total") <= TRUSTED).groupBy("total").count().collect()
     factors = discounts({r["total"]: r["count"] for r in few})
@@ -179,7 +180,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     wanted = texts.groupBy("slice").applyInArrow(_distinct_words, "slice bigint, word bigint")
     wanted.join(words, "word").write.parquet(f"{folder}/slice_words")
-    known = spark.read.parquet(f"{folder}/slice_words")
+    known = spark.read.schema("slice bigint, word bigint, total bigint").parquet(f"{folder}/slice_words")
     overall = _discounted(F.col("total"), factors) * keep
     _count_pairs(texts, known, overall).write.partitionBy("kind").parquet(f"{folder}/pairs")
     schema = "slice bigint, key bigint, n bigint, few array<bigint>, lower double, kind string"

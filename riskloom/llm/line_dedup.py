@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are compared without case, punctuation and the values of digits. Equal
-ones are counted as one line. The others are compared by edit distance if they
+Lines are compared without case and punctuation. Equal ones are counted as one
+line. Lines with different numbers are different, however alike they are otherwise. The others are compared by edit distance if they
 share one of these:
 
 - a block of the 128-bit SimHash of their words, which is cut into four;
@@ -35,12 +35,11 @@ COUNTERS = 1 << 20
 BUCKET_LINES = 20_000
 LEAST_BUCKETS = 48
 NOT_A_WORD = re.compile(r"[\x00-/:-@\[-`{-\x7f]+")
-ZEROS = dict.fromkeys(map(ord, "123456789"), "0")
+NUMBER = re.compile(r"\S*[0-9]\S*")
 
 _AS_IS = np.arange(256, dtype=np.uint8)
 _LETTER = _AS_IS.copy()
 _LETTER[65:91] += 32
-_LETTER[48:58] = 48
 _IN_WORD = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _PLACE = np.uint64(0xD6E8FEB86659FD93)
 _POSTING = np.dtype([("part", np.uint32), ("key", np.int64)])
@@ -252,7 +251,10 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             both = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())
-            alike = [edit_similarity(a.split(), b.split()) >= MIN_EDIT_SIMILARITY for a, b in both]
+            alike = [
+                NUMBER.findall(a) == NUMBER.findall(b) and edit_similarity(a.split(), b.split()) >= MIN_EDIT_SIMILARITY
+                for a, b in both
+            ]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     return (
@@ -271,7 +273,7 @@ def _wanted_lines(batches):
             lines = text.split("\n")
             for item in wanted:
                 keys.append(item["key"])
-                found.append(NOT_A_WORD.sub(" ", lines[item["line"]].lower().translate(ZEROS)))
+                found.append(NOT_A_WORD.sub(" ", lines[item["line"]].lower()))
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.string())], ["key", "line_text"])
 
 

@@ -52,11 +52,12 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _plausible(kind: int, value: str) -> bool:
-    digits = len(NOT_A_DIGIT.sub("", value))
+    number = NOT_A_DIGIT.sub("", value)
+    digits = len(number)
     return (
         "@" in value[1:-1] and "." in value,
         value.count(".") == 3 and 4 <= digits <= 12,
-        12 <= digits <= 19,
+        12 <= digits <= 19 and _luhn(number),
         9 <= digits <= 15 and digits < len(value),
     )[kind]
 

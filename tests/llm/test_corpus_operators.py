@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import (
     backoff_lm,
@@ -243,6 +244,8 @@ def test_tagger_finds_whole_spans_in_each_format():
         texts, spans = [], []
         for _ in range(100):
             value = re.sub("0", lambda _: rng.choice("123456789"), form)
+            while form.count("0") == 16 and not personal_data._luhn(re.sub("[^0-9]", "", value)):
+                value = re.sub("0", lambda _: rng.choice("123456789"), form)  # card numbers carry a check digit
             before = words(rng, rng.randint(1, 20)) + " "
             texts.append(f"{before}{value} {words(rng, rng.randint(1, 20))}")
             spans.append((len(before), len(before) + len(value)))
@@ -270,3 +273,24 @@ def test_url_rules_and_learned_verdicts(spark):
     assert got[1]["verdict"] == got[2]["verdict"] == "block" and got[2]["rule"] is None
     assert got[3]["host"] == got[4]["path"] == "" and got[5]["rule"] is None and len(got) == 6
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_lines_with_different_numbers_stay(spark):
+    line = "In the year {} the old town by the river counted {} people who lived there all year, as the register says"
+    texts = [line.format(2019, 51234), line.format(2023, 88761), line.format(2019, 51234) + " today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["removed_lines"] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {0: 0, 1: 0, 2: 1}
+
+
+@pytest.mark.parametrize("texts", [[], [(1, "all held out"), (2, None)]])
+def test_language_model_without_training_texts(spark, texts):
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    got = {r["doc_id"]: r for r in backoff_lm.score_texts(docs, F.lit(True)).collect()}
+    assert len(got) == len(texts)
+    assert all(r["train_tokens"] == r["n_known"] == 0 and math.isfinite(r["score"]) for r in got.values())
+
+
+def test_tagger_adds_no_card_that_fails_its_checksum():
+    assert personal_data._plausible(2, "4111 1111 1111 1111")
+    assert not personal_data._plausible(2, "4111 1111 1111 1112")
