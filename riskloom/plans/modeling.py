@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from riskloom.operators import encoding, folds, history, leaderboard, models, smote, split
 from riskloom.operators.metrics import scorecard
 from riskloom.operators.ranking import global_row_number
+from riskloom.operators.tree_search import forest_neighbours
 from riskloom.plans.risk_report import feature_frame
 from riskloom.session import run_dir
 from riskloom.sources import sinks, tables
@@ -34,6 +35,10 @@ SEED = 42
 TEST_FRACTION = 0.2
 NEIGHBOURS = 5
 FOLDS = 5
+# Boosting rounds grown at first and at most, and those without improvement after which it stops.
+ROUNDS, PATIENCE = (30, 100), 10
+# Columns that similar users are found by.
+LIKENESS = ["credit_score", "annual_income", "total_spent", "txn_count", "fraud_flags", "total_hospital_cost", "visit_count"]
 # Months that the monthly training set covers, by their first days.
 FIRST_MONTH, LAST_MONTH = dt.date(2025, 2, 1), dt.date(2026, 12, 1)
 
@@ -347,3 +352,56 @@ def monthly_training_set(spark: SparkSession, data_dir: str, output_dir: str | N
     )
     sinks.write_versioned(spark, measures, out)
     return sinks.read_versioned(spark, out)
+
+
+def look_alike_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For every risky user the five most similar users not known to be risky, for investigators to review.
+
+    Users are compared by the Euclidean distance over the standardised ``LIKENESS``
+    columns. The search is approximate; its measured recall is logged.
+    """
+    out = sinks.job_folder(spark, "look_alike_users", output_dir)
+    users = spark.read.parquet(sinks.write_parquet(feature_frame(spark, data_dir).select(KEY, TARGET, *LIKENESS), f"{out}/features"))
+    stats = users.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in LIKENESS for f in (F.avg, F.stddev_pop)]).first()
+    scaled = []
+    for c in LIKENESS:
+        mean, spread = stats[f"avg_{c}"], stats[f"stddev_pop_{c}"]
+        scaled.append((F.col(c) - F.lit(mean)) / F.lit(spread) if spread else F.lit(0.0))
+    points = users.select(F.col(KEY).alias("key"), F.array(*scaled).alias("f"), F.col(TARGET).alias("asks"), (~F.col(TARGET)).alias("answers"))
+    found, report = forest_neighbours(points, NEIGHBOURS, SEED)
+    log.info("look-alike search: %s", report)
+    found = found.select(
+        F.col("key").alias(KEY), F.col("nb_rank").alias("similarity_rank"), F.col("nb_key").alias("candidate_user_id"), F.col("dist").alias("distance")
+    )
+    return spark.read.parquet(sinks.write_parquet(found, f"{out}/look_alikes"))
+
+
+def boosting_round_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Logarithmic loss of boosted trees after each round, on the rows they are fitted on and on validation users.
+
+    A fifth of the training users validates, the others are balanced and fitted on;
+    test users play no part. Growth stops when ten rounds in a row bring no new lowest
+    validation loss. The model as of the best round is kept in ``models/best_round``.
+    """
+    out = sinks.job_folder(spark, "boosting_round_curve", output_dir)
+    prepared = prepare(spark, data_dir, out)
+    dealt = split.exact_split(prepared.train, KEY, TEST_FRACTION, SEED).withColumnRenamed("is_test", "validates")
+    train = spark.read.parquet(sinks.write_parquet(prepared.train.join(dealt, KEY), f"{out}/validation_split"))
+    validation = train.where("validates")
+    fitting, _ = smote.smote(train.where("not validates").drop("validates"), prepared.features, KEY, LABEL, NEIGHBOURS, SEED)
+    fitting = spark.read.parquet(sinks.write_parquet(fitting, f"{out}/balanced"))
+
+    # A longer run repeats the rounds of a shorter one, so most runs end early.
+    for rounds in ROUNDS:
+        model = models.fit(models.boosted_trees(rounds, 0.1, 5, SEED), fitting, prepared.features)
+        losses = models.loss_per_round(model, validation, prepared.features)
+        grown = models.rounds_until_settled(losses, PATIENCE)
+        if grown < rounds:
+            break
+    losses = losses[:grown]
+    best = losses.index(min(losses)) + 1
+    models.save(models.fit(models.boosted_trees(best, 0.1, 5, SEED), fitting, prepared.features), f"{out}/models/best_round")
+    fit_losses = models.loss_per_round(model, fitting, prepared.features)
+    curve = [(n, fit, loss, n == best) for n, (fit, loss) in enumerate(zip(fit_losses, losses), 1)]
+    curve = spark.createDataFrame(curve, "round int, fit_loss double, validation_loss double, is_best boolean")
+    return spark.read.parquet(sinks.write_parquet(curve, f"{out}/round_curve"))

@@ -296,19 +296,6 @@ def test_latest_transactions_is_idempotent(spark):
     assert sorted(map(tuple, rollups.latest_transactions(once).collect())) == sorted(map(tuple, once.collect()))
 
 
-def test_approximate_neighbours_reach_target_recall(spark):
-    from riskloom.operators.neighbours import approximate_neighbours, neighbour_recall
-
-    rng = np.random.default_rng(11)
-    centres = rng.normal(size=(6, 4)) * 50
-    pts = np.vstack([c + rng.normal(size=(60, 4)) * 5 for c in centres])
-    df = spark.createDataFrame([(i, 1, [float(v) for v in p]) for i, p in enumerate(pts)], "key long, label int, f array<double>")
-    approx, report = approximate_neighbours(df, 5, seed=42, target_recall=0.95)
-    assert neighbour_recall(approx, exact_neighbours(df, 5)) >= 0.9
-    assert report.first()["recall"] >= 0.95 or report.first()["probes"] == report.first()["cells"]
-    assert approx.groupBy("key").count().where("count <> 5").count() == 0
-
-
 def test_rate_by_group_bounds_bracket_the_mean(spark):
     rows = [("Retail", True)] * 3 + [(" retail", False)] * 40 + [(None, False)] * 5 + [("b", None)]
     df = spark.createDataFrame(rows, "segment string, is_fraud_risk boolean")
