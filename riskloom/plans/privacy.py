@@ -25,13 +25,13 @@ LANDED_TABLES = ("landing_lines", "drifted_exports")
 
 
 def sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns of the user, transaction and visit tables the keyword rule flags."""
-    return masking.sensitive_columns(spark, {name: tables.read_table(spark, data_dir, name) for name in RAW_TABLES})
+    """Which columns stored in the user, transaction and visit tables the keyword rule flags."""
+    return masking.sensitive_columns(spark, {name: tables.read_all_columns(spark, data_dir, name) for name in RAW_TABLES})
 
 
 def _mask_table(spark: SparkSession, data_dir: str, name: str, output_dir: str | None) -> DataFrame:
     out = sinks.job_folder(spark, f"mask_{name}", output_dir)
-    masked = masking.mask_sensitive(tables.read_table(spark, data_dir, name), name)
+    masked = masking.mask_sensitive(tables.read_all_columns(spark, data_dir, name), name)
     path = sinks.write_parquet(masked, f"{out}/{name}")
     return spark.read.parquet(path)
 
@@ -60,7 +60,7 @@ def masked_feature_table(spark: SparkSession, data_dir: str, output_dir: str | N
     """Mask first, then build the feature table on hashed user ids; written as Parquet."""
     out = sinks.job_folder(spark, "masked_feature_table", output_dir)
     # Masking is a projection inside the same plan, ahead of every aggregation.
-    masked = {name: masking.mask_sensitive(tables.read_table(spark, data_dir, name), name) for name in RAW_TABLES}
+    masked = {name: masking.mask_sensitive(tables.read_all_columns(spark, data_dir, name), name) for name in RAW_TABLES}
     built = features.build_feature_table(
         masked["user_profiles"], masked["card_transactions"], masked["hospital_visits"]
     ).select(
@@ -112,8 +112,8 @@ def erase_users(spark: SparkSession, data_dir: str, requests: DataFrame, output_
     store = output_dir or run_dir(spark, "erase_users")
     keys = materialize(requests.select("user_id").where(F.col("user_id").isNotNull()).distinct())
     digests = keys.select(sha256_hex(F.col("user_id"), keys.schema["user_id"].dataType).alias("user_id"))
-    raw = {name: _stored_table(spark, store, name, tables.read_table(spark, data_dir, name)) for name in RAW_TABLES}
-    landed = {name: _stored_table(spark, store, name, tables.read_table(spark, data_dir, name)) for name in LANDED_TABLES}
+    raw = {name: _stored_table(spark, store, name, tables.read_all_columns(spark, data_dir, name)) for name in RAW_TABLES}
+    landed = {name: _stored_table(spark, store, name, tables.read_all_columns(spark, data_dir, name)) for name in LANDED_TABLES}
     built = features.build_feature_table(*raw.values())
     derived = {"feature_table": (_stored_table(spark, store, "feature_table", built), keys)}
     for name in RAW_TABLES:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from riskloom import schemas
 from riskloom.sources.sinks import path_exists
@@ -25,6 +26,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` with every column that its files hold, declared or not, in their order.
+
+    Declared columns keep their declared types.
+    """
+    path = table_path(data_dir, name)
+    declared = {field.name: field for field in schemas.TABLES[name].fields}
+    stored = spark.read.parquet(path).schema
+    return spark.read.schema(T.StructType([declared.get(field.name, field) for field in stored.fields])).parquet(path)
+
+
 def users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_profiles")
 
