@@ -75,6 +75,14 @@ def _long_lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return kept, hashes, at, _keys(hashes, at, sizes[kept])
 
 
+def _number_marks(words: Words, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One hash per long line of its words with digits, in any order; 0 if there are none."""
+    digit = (words.letters >= 48) & (words.letters <= 57)
+    sizes = np.diff(words.offsets)
+    number = np.logical_or.reduceat(digit, words.letter_offsets[:-1])[np.repeat(sizes >= MIN_WORDS, sizes)]
+    return np.add.reduceat(np.where(number, mix(hashes ^ _PLACE), np.uint64(0)), at)
+
+
 def _keys(hashes: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """One hash for the words from each start to the next."""
     if not len(at):
@@ -204,13 +212,15 @@ def lines_with_shared_parts(docs: DataFrame, n_lines: int) -> DataFrame:
         for part in text_slices(batches):
             content, starts = text_bytes(part.column("text"))
             begins = np.append(_line_starts(content, starts), len(content))
-            _, hashes, at, keys = _long_lines(hash_spans(content, begins, _LETTER, _IN_WORD))
+            words = hash_spans(content, begins, _LETTER, _IN_WORD)
+            _, hashes, at, keys = _long_lines(words)
             if not len(at):
                 continue
             line, parts = _rare_pairs(hashes, at, counts)
             blocks = mix(_simhashes(hashes, at).view(np.uint32) + (np.arange(BLOCKS, dtype=np.uint64) << np.uint64(32)))
             line = np.concatenate([line, np.repeat(np.arange(len(at)), BLOCKS)])
-            parts = np.concatenate([parts, blocks.ravel()])
+            # Only lines with the same numbers can be similar, so only those meet.
+            parts = mix(np.concatenate([parts, blocks.ravel()]) + _number_marks(words, hashes, at)[line])
             _, first = np.unique(keys, return_index=True)
             new = np.isin(line, first)
             line, parts = line[new], parts[new]
