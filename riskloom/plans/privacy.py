@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.hashing import sha256_hex
-from riskloom.operators import erasure, features, masking
+from riskloom.operators import erasure, features, masking, reidentification
 from riskloom.operators.joins import materialize
 from riskloom.plans.risk_report import risk_posterior_from_features
 from riskloom.session import run_dir
@@ -21,6 +21,11 @@ from riskloom.sources import landing, sinks, tables
 log = logging.getLogger(__name__)
 
 RAW_TABLES = ("user_profiles", "card_transactions", "hospital_visits")
+# Profile columns that masking leaves readable, the address by its fields.
+READABLE_COLUMNS = (
+    "full_name", "tax_number", "date_of_birth", "address.street", "address.city", "address.postal_code",
+    "segment", "employment_status", "credit_score", "signup_at", "annual_income", "is_fraud_risk",
+)
 LANDED_TABLES = ("landing_lines", "drifted_exports")
 
 
@@ -146,3 +151,9 @@ def erase_users(spark: SparkSession, data_dir: str, requests: DataFrame, output_
     for name, rows in raw.items():
         replace(name, erasure.without_keys(rows, keys), rows.join(keys, "user_id", "left_semi"))
     return report
+
+
+def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users each readable profile column, and each pair of them, still singles out."""
+    columns = {name.split(".")[-1]: F.col(name) for name in READABLE_COLUMNS}
+    return reidentification.singled_out(tables.users(spark, data_dir), columns)
