@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskloom.operators import bayes, cohorts, features, rollups
+from riskloom.operators import around, bayes, cohorts, features, rollups
 from riskloom.session import run_dir
 from riskloom.sources import sinks, tables
 
@@ -45,6 +45,11 @@ def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return sinks.read_versioned(spark, f"{out}/feature_table")
 
 
+def spending_around_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's card spending and fraud flags in the 30 days before and after every hospital visit."""
+    return around.spending_around_visits(tables.visits(spark, data_dir), tables.transactions(spark, data_dir))
+
+
 def cohort_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Risky users against the rest, written as CSV with a header for the posterior step."""
     out = sinks.job_folder(spark, "cohort_summary", output_dir)
