@@ -40,3 +40,26 @@ def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = checked.where(F.col("reason").isNull()).drop("reason")
     quarantined = checked.where(F.col("reason").isNotNull())
     return clean, quarantined
+
+
+def recover_owners(transactions: DataFrame, users: DataFrame, key: str = "user_id") -> DataFrame:
+    """All transactions, with ``stated_user_id``, ``outcome`` and the payer filled in where the card names one.
+
+    Where a transaction's user is missing or unknown, ``outcome`` is ``no_card``,
+    ``unseen_card`` (no known user paid with it), ``shared_card`` (several did) or
+    ``recovered``; elsewhere it is null and the user stays.
+    """
+    known = users.select(key).distinct().withColumn("_known", F.lit(True))
+    flagged = transactions.join(known, key, "left")
+    payers = flagged.where("_known and card_number is not null").groupBy("card_number")
+    payers = payers.agg(F.min(key).alias("_payer"), F.max(key).alias("_other"))
+    outcome = (
+        F.when(F.col("_known"), F.lit(None))
+        .when(F.col("card_number").isNull(), "no_card")
+        .when(F.col("_payer").isNull(), "unseen_card")
+        .when(F.col("_payer") != F.col("_other"), "shared_card")
+        .otherwise("recovered")
+    )
+    judged = flagged.join(payers, "card_number", "left").withColumn("outcome", outcome).withColumn("stated_user_id", F.col(key))
+    owner = F.when(F.col("outcome") == "recovered", F.col("_payer")).otherwise(F.col(key))
+    return judged.withColumn(key, owner).select(*transactions.columns, "stated_user_id", "outcome")
