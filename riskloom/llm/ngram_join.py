@@ -9,17 +9,20 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
    are left out; passages that many documents share don't get past this.
 3. The rest fall into groups that share a shingle among their rarest-hashed
    ones (prefix filter), so linked documents are always in one group.
-4. Within a group, some documents query the others' inverted lists for those
-   that reach the required overlap (DivideSkip: merge the short lists, probe the
-   long ones). A document linked to a queried one is connected, and needs a
+4. Within a group, documents query the others' inverted lists for those that
+   reach the required overlap (DivideSkip: heap-merge the short lists, binary-probe
+   the long ones). A document linked to a queried one is connected, and needs a
    query of its own only if it is half-similar to another: by the triangle
-   inequality of Jaccard distance, no link can escape otherwise. Large groups
-   are searched in shards, so no task holds a whole group.
+   inequality of Jaccard distance, no link can escape otherwise. A group that is
+   wholly connected needs no further query. Groups of up to ``SHARD_SHINGLES`` are
+   finished in one task; larger ones are searched in shards, a set of queries at a
+   time, so no task holds them whole.
 """
 
 from __future__ import annotations
 
 import hashlib
+from heapq import merge
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +32,13 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import text_slices
 from riskloom.llm.components import connected_components
 from riskloom.llm.words import shingle_sets
-from riskloom.operators.joins import materialize
+from riskloom.operators.joins import broadcast_if_small, materialize
 
 MIN_SIMILARITY = 0.75
 # With this similarity to a queried document, a link to one of its partners is still possible.
 HALF_SIMILARITY = 0.5
 BUCKET_SHINGLES = 2_000_000
-SHARD_DOCS = 400
+SHARD_SHINGLES = 500_000
 FIRST_QUERIES = 16
 
 
@@ -169,11 +172,12 @@ class _Lists:
         # DivideSkip: what is only in the long lists can't reach the overlap.
         n_long = min(needed - 1, int(np.count_nonzero(length > max(8, len(self.sizes) // 4))))
         long, short = by_length[:n_long], by_length[n_long:]
-        reach = length[short]
-        at = np.repeat(low[short] - np.append(0, np.cumsum(reach)[:-1]), reach) + np.arange(reach.sum())
-        overlap = np.bincount(self.docs[at], minlength=len(self.sizes))
-        found = np.flatnonzero(overlap >= max(1, needed - n_long))
-        overlap = overlap[found]
+        lists = [self.docs[low[k] : low[k] + length[k]].tolist() for k in short if length[k]]
+        merged = np.array(list(merge(*lists)), np.int64)
+        starts = np.flatnonzero(np.append(True, merged[1:] != merged[:-1])[: len(merged)])
+        found, overlap = merged[starts], np.diff(np.append(starts, len(merged)))
+        likely = overlap >= max(1, needed - n_long)
+        found, overlap = found[likely], overlap[likely]
         for k in long:
             if not len(found):
                 break
@@ -184,22 +188,80 @@ class _Lists:
         return found[enough], overlap[enough]
 
 
+class _Forest:
+    """Keeps only links that connect what wasn't connected before."""
+
+    def __init__(self, size: int):
+        self.parent = list(range(size))
+        self.trees = size
+        self.links: list[tuple[int, int]] = []
+
+    def _root(self, node: int) -> int:
+        while self.parent[node] != node:
+            self.parent[node] = node = self.parent[self.parent[node]]
+        return node
+
+    def link(self, a: int, b: int) -> None:
+        one, other = self._root(a), self._root(b)
+        if one != other:
+            self.parent[other] = one
+            self.trees -= 1
+            self.links.append((a, b))
+
+
+def _split_by_link(size: int, sizes: np.ndarray, overlap: np.ndarray) -> np.ndarray:
+    return 100 * overlap >= 100 * MIN_SIMILARITY * (size + sizes - overlap)
+
+
+def connect_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links between positions in ``sets`` that connect all linked sets."""
+    lists, forest = _Lists(sets), _Forest(len(sets))
+    covered, flagged = np.zeros(len(sets), bool), np.zeros(len(sets), bool)
+    for i, query in enumerate(sets):
+        if forest.trees == 1:
+            break
+        if covered[i] and not flagged[i]:
+            continue
+        found, overlap = lists.search(query, HALF_SIMILARITY)
+        linked = _split_by_link(len(query), lists.sizes[found], overlap)
+        covered[found[linked]] = True
+        flagged[found[~linked]] = True
+        for other in found[linked].tolist():
+            forest.link(i, other)
+    return forest.links
+
+
+def _link_table(a: list, b: list, linked: list) -> pa.Table:
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "linked": pa.array(linked, pa.bool_())})
+
+
+def _connect_group(table: pa.Table) -> pa.Table:
+    """Finish a group that fits one task."""
+    keys = table.column("set_key").to_pylist()
+    links = connect_sets([np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()])
+    return _link_table([keys[a] for a, _ in links], [keys[b] for _, b in links], [True] * len(links))
+
+
 def _search_shard(table: pa.Table) -> pa.Table:
-    """Query one shard of a group with the group's current queries."""
+    """Query one shard of a large group with the group's current queries.
+
+    Every member linked to a query is in some link as ``b``; one that is only
+    half-similar to a query is listed once, as not linked.
+    """
     rows = table.to_pydict()
-    sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-    members = [i for i, q in enumerate(rows["is_query"]) if not q]
-    lists, out = _Lists([sets[i] for i in members]), []
+    keys, sets = rows["set_key"], [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+    members = np.array([i for i, q in enumerate(rows["is_query"]) if not q], np.int64)
+    lists, forest, half = _Lists([sets[i] for i in members]), _Forest(len(sets)), set()
     for i, is_query in enumerate(rows["is_query"]):
         if is_query:
             found, overlap = lists.search(sets[i], HALF_SIMILARITY)
-            for m, common in zip(found.tolist(), overlap.tolist()):
-                other = members[m]
-                union = len(sets[i]) + len(sets[other]) - common
-                if rows["set_key"][i] != rows["set_key"][other]:
-                    out.append((rows["set_key"][i], rows["set_key"][other], 100 * common >= 100 * MIN_SIMILARITY * union))
-    columns = list(zip(*out)) if out else [[], [], []]
-    return pa.table({"a": pa.array(columns[0], pa.int64()), "b": pa.array(columns[1], pa.int64()), "linked": pa.array(columns[2], pa.bool_())})
+            linked = _split_by_link(len(sets[i]), lists.sizes[found], overlap)
+            half.update(members[found[~linked]].tolist())
+            for other in members[found[linked]].tolist():
+                if keys[other] != keys[i]:
+                    forest.link(i, other)
+    a, b = [keys[i] for i, _ in forest.links], [keys[i] for _, i in forest.links]
+    return _link_table(a + [None] * len(half), b + [keys[i] for i in half], [True] * len(a) + [False] * len(half))
 
 
 def _prefix_groups(sets: DataFrame) -> DataFrame:
@@ -239,26 +301,40 @@ def find_links(docs: DataFrame, described: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([keys, data], ["set_key", "shingles"])
 
     texts = _texts(docs)
-    texts = texts.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").union(texts.filter("doc_id is null"))
-    sets = texts.mapInArrow(run, "set_key bigint, shingles binary").join(keep, "set_key", "left_semi")
+    ids = broadcast_if_small(chosen.select("doc_id").distinct())
+    texts = texts.join(ids, "doc_id", "left_semi").union(texts.filter("doc_id is null"))
+    sets = texts.mapInArrow(run, "set_key bigint, shingles binary").join(broadcast_if_small(keep), "set_key", "left_semi")
     sets = materialize(sets.dropDuplicates(["set_key"]))
     groups = _prefix_groups(sets)
-    sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
-    # state: is a query of this set still due, and in which order
-    members = materialize(
-        sets.join(groups, "set_key")
-        .join(sizes, "root")
-        .withColumn("shard", F.pmod(F.xxhash64("set_key"), F.ceil(F.col("size") / SHARD_DOCS)))
-    )
-    due = members.select("root", "set_key")
-    asked, links, flagged, queries = None, None, None, FIRST_QUERIES
+    sizes = groups.join(described.select("set_key", "n_shingles").distinct(), "set_key").groupBy("root")
+    sizes = sizes.agg(F.ceil(F.sum("n_shingles") / SHARD_SHINGLES).alias("shards"))
+    placed = broadcast_if_small(groups.join(sizes, "root"))
+    members = sets.join(placed, "set_key")
+    schema = "a bigint, b bigint, linked boolean"
+    links = members.filter("shards = 1").groupBy("root").applyInArrow(_connect_group, schema).select("a", "b")
+    if placed.filter("shards > 1").isEmpty():
+        return links
+    return materialize(links).union(_search_large_groups(members.filter("shards > 1")))
+
+
+def _unconnected(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``root`` of the groups that the links don't connect as a whole."""
+    trees = members.join(connected_components(links).select(F.col("node").alias("set_key"), F.col("root").alias("tree")), "set_key", "left")
+    tree = F.coalesce("tree", "set_key")
+    return trees.groupBy("root").agg(F.min(tree).alias("low"), F.max(tree).alias("high")).filter("low < high").select("root")
+
+
+def _search_large_groups(members: DataFrame) -> DataFrame:
+    """Links that connect the linked sets of groups too large for one task."""
+    members = materialize(members.withColumn("shard", F.pmod(F.xxhash64("set_key"), F.col("shards"))))
+    places = materialize(members.select("root", "set_key"))
+    due, asked, links, flagged, queries = places, None, None, None, FIRST_QUERIES
     while True:
         turn = F.row_number().over(Window.partitionBy("root").orderBy(F.xxhash64("set_key")))
         now = materialize(due.withColumn("turn", turn).filter(F.col("turn") <= queries).select("root", "set_key"))
-        asking = members.join(now, ["root", "set_key"])
-        copies = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / SHARD_DOCS) - 1)))
+        copies = members.join(now, ["root", "set_key"]).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         columns = ["root", "shard", "set_key", "shingles"]
-        both = members.join(now.select("root").distinct(), "root").select(*columns, F.lit(False).alias("is_query"))
+        both = members.join(now.select("root").distinct(), "root", "left_semi").select(*columns, F.lit(False).alias("is_query"))
         both = both.union(copies.select(*columns, F.lit(True)))
         found = materialize(both.groupBy("root", "shard").applyInArrow(_search_shard, "a bigint, b bigint, linked boolean"))
         new = found.filter("linked").select("a", "b")
@@ -268,9 +344,9 @@ def find_links(docs: DataFrame, described: DataFrame) -> DataFrame:
         half = found.filter("not linked").select(F.col("b").alias("set_key"))
         flagged = half if flagged is None else flagged.union(half)
         # Due: never asked, and either linked to no query so far or half-similar to one.
-        open_ = members.select("root", "set_key").join(asked.select("set_key"), "set_key", "left_anti")
+        open_ = places.join(_unconnected(places, links), "root", "left_semi").join(asked.select("set_key"), "set_key", "left_anti")
         loose = open_.join(covered, "set_key", "left_anti")
-        due = materialize(loose.union(open_.join(flagged.distinct(), "set_key", "left_semi")).distinct())
+        due = materialize(loose.union(open_.join(flagged.distinct(), "set_key", "left_semi")).distinct().select("root", "set_key"))
         if due.isEmpty():
             return links
         queries *= 4

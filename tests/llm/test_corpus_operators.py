@@ -294,3 +294,22 @@ def test_language_model_without_training_texts(spark, texts):
 def test_tagger_adds_no_card_that_fails_its_checksum():
     assert personal_data._plausible(2, "4111 1111 1111 1111")
     assert not personal_data._plausible(2, "4111 1111 1111 1112")
+
+
+def test_large_groups_are_searched_in_shards(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SHARD_SHINGLES", 300)
+    rng, rows = random.Random(8), []
+    for family in range(2):
+        text = words(rng, 60).split()
+        for i in range(25):  # a chain of edits: far ends differ, neighbours link
+            text[rng.randrange(60)] = f"new{family}x{i}"
+            rows.append((len(rows), " ".join(text)))
+    rows.append((len(rows), words(rng, 60)))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(56)} for _, t in rows]
+    root = list(range(len(rows)))
+    for _ in rows:
+        for a, b in itertools.combinations(range(len(rows)), 2):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                root[a] = root[b] = min(root[a], root[b])
+    got = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(root))
