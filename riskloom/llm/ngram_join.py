@@ -10,8 +10,8 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
 3. The rest fall into groups that share a shingle among their rarest-hashed
    ones (prefix filter), so linked documents are always in one group.
 4. Within a group, documents query the others' inverted lists for those that
-   reach the required overlap (DivideSkip: heap-merge the short lists, binary-probe
-   the long ones). A document linked to a queried one is connected, and needs a
+   reach the required overlap (DivideSkip: merge the short lists by counting,
+   binary-probe the long ones). A document linked to a queried one is connected, and needs a
    query of its own only if it is half-similar to another: by the triangle
    inequality of Jaccard distance, no link can escape otherwise. A group that is
    wholly connected needs no further query. Groups of up to ``SHARD_SHINGLES`` are
@@ -22,7 +22,6 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
 from __future__ import annotations
 
 import hashlib
-from heapq import merge
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +37,8 @@ MIN_SIMILARITY = 0.75
 # With this similarity to a queried document, a link to one of its partners is still possible.
 HALF_SIMILARITY = 0.5
 BUCKET_SHINGLES = 2_000_000
-SHARD_SHINGLES = 500_000
-FIRST_QUERIES = 16
+SHARD_SHINGLES = 4_000_000
+FIRST_QUERIES = 256
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -172,12 +171,11 @@ class _Lists:
         # DivideSkip: what is only in the long lists can't reach the overlap.
         n_long = min(needed - 1, int(np.count_nonzero(length > max(8, len(self.sizes) // 4))))
         long, short = by_length[:n_long], by_length[n_long:]
-        lists = [self.docs[low[k] : low[k] + length[k]].tolist() for k in short if length[k]]
-        merged = np.array(list(merge(*lists)), np.int64)
-        starts = np.flatnonzero(np.append(True, merged[1:] != merged[:-1])[: len(merged)])
-        found, overlap = merged[starts], np.diff(np.append(starts, len(merged)))
-        likely = overlap >= max(1, needed - n_long)
-        found, overlap = found[likely], overlap[likely]
+        reach = length[short]
+        at = np.repeat(low[short] - np.append(0, np.cumsum(reach)[:-1]), reach) + np.arange(reach.sum())
+        overlap = np.bincount(self.docs[at], minlength=len(self.sizes))
+        found = np.flatnonzero(overlap >= max(1, needed - n_long))
+        overlap = overlap[found]
         for k in long:
             if not len(found):
                 break
@@ -222,10 +220,13 @@ def connect_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             break
         if covered[i] and not flagged[i]:
             continue
-        found, overlap = lists.search(query, HALF_SIMILARITY)
+        # Only a search for half-similar sets can spare others their own.
+        spares = not covered[i]
+        found, overlap = lists.search(query, HALF_SIMILARITY if spares else MIN_SIMILARITY)
         linked = _split_by_link(len(query), lists.sizes[found], overlap)
-        covered[found[linked]] = True
-        flagged[found[~linked]] = True
+        if spares:
+            covered[found[linked]] = True
+            flagged[found[~linked]] = True
         for other in found[linked].tolist():
             forest.link(i, other)
     return forest.links
