@@ -1,30 +1,26 @@
 """Incremental maintenance of the per-user feature table.
 
-The stored table keeps each user's measures as additive state: exact decimal
-sums and counts. Merging a batch of new facts rolls the batch up per user and
-adds it to the users it touches; every other row is carried unchanged. Each
-merge commits a new version of the store tagged with the batch id, so
-re-running a batch that already committed is a no-op, and a merge that
-stopped half way left no visible trace.
+The stored table is ordinary Parquet: every user's measures at the start, and
+one folder per batch of facts with the sums it adds per user. Measures are exact
+decimal sums and counts, so a reader adds them up in any order. A batch costs
+what it changes; rows of other users are never rewritten. Each folder is tagged
+with its batch id, so repeating a batch is a no-op, and a write that stopped half
+way is not read.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import EXACT_SUM_TYPE, decimal_to_double, nan_to_null
-from riskloom.operators.joins import materialize
 from riskloom.sources import sinks
 
-STATE_COLUMNS = ["user_id", "annual_income", "is_fraud_risk", "spent", "txn_count", "fraud_flags", "cost", "visit_count"]
-STATE_SCHEMA = (
-    "user_id bigint, annual_income double, is_fraud_risk boolean, spent decimal(38,6), "
-    "txn_count bigint, fraud_flags bigint, cost decimal(38,6), visit_count bigint"
-)
-OUTPUT_COLUMNS = ["user_id", "annual_income", "is_fraud_risk", "total_spent", "txn_count", "fraud_flags", "total_hospital_cost", "visit_count"]
+MEASURES = {"spent": "decimal(38,6)", "txn_count": "bigint", "fraud_flags": "bigint", "cost": "decimal(38,6)", "visit_count": "bigint"}
+CHANGES_SCHEMA = "user_id bigint, " + ", ".join(f"{name} {kind}" for name, kind in MEASURES.items())
+STATE_SCHEMA = CHANGES_SCHEMA + ", annual_income double, is_fraud_risk boolean"
 
 
 def _zero_dec():
@@ -56,46 +52,27 @@ def visit_delta(visits: DataFrame) -> DataFrame:
     )
 
 
-def initial_state(users: DataFrame, transactions: DataFrame, visits: DataFrame) -> DataFrame:
-    """State of every user built from scratch (missing income 0, missing label false)."""
+def user_state(users: DataFrame, *measures: DataFrame) -> DataFrame:
+    """Every user with the measures of the given tables, each with one row per user.
+
+    Missing income and measures become 0, a missing label false. Measures of
+    unknown users are left out.
+    """
     income = F.col("annual_income")
-    base = users.select(
+    state = users.select(
         "user_id",
         F.when(income.isNull() | F.isnan(income), F.lit(0.0)).otherwise(income).alias("annual_income"),
         F.coalesce(F.col("is_fraud_risk"), F.lit(False)).alias("is_fraud_risk"),
     )
-    joined = base.join(transaction_delta(transactions), "user_id", "left").join(visit_delta(visits), "user_id", "left")
-    return joined.select(
-        "user_id",
-        "annual_income",
-        "is_fraud_risk",
-        F.coalesce("spent", _zero_dec()).alias("spent"),
-        F.coalesce("txn_count", F.lit(0).cast("long")).alias("txn_count"),
-        F.coalesce("fraud_flags", F.lit(0).cast("long")).alias("fraud_flags"),
-        F.coalesce("cost", _zero_dec()).alias("cost"),
-        F.coalesce("visit_count", F.lit(0).cast("long")).alias("visit_count"),
-    )
+    for table in measures:
+        state = state.join(table, "user_id", "left")
+    filled = [F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name) for name, kind in MEASURES.items()]
+    return state.select("user_id", *filled, "annual_income", "is_fraud_risk")
 
 
-def apply_delta(state: DataFrame, txn_delta: DataFrame | None = None, visit_delta_df: DataFrame | None = None) -> DataFrame:
-    """Add per-user deltas to the state; users the deltas do not touch keep
-    their row, facts of unknown users are ignored."""
-    merged = state
-    adds = []
-    if txn_delta is not None:
-        merged = merged.join(txn_delta.select("user_id", *[F.col(c).alias(f"_d_{c}") for c in ("spent", "txn_count", "fraud_flags")]), "user_id", "left")
-        adds += ["spent", "txn_count", "fraud_flags"]
-    if visit_delta_df is not None:
-        merged = merged.join(visit_delta_df.select("user_id", *[F.col(c).alias(f"_d_{c}") for c in ("cost", "visit_count")]), "user_id", "left")
-        adds += ["cost", "visit_count"]
-    select = []
-    for c in STATE_COLUMNS:
-        if c in adds:
-            zero = _zero_dec() if c in ("spent", "cost") else F.lit(0).cast("long")
-            select.append((F.col(c) + F.coalesce(F.col(f"_d_{c}"), zero)).cast(state.schema[c].dataType).alias(c))
-        else:
-            select.append(F.col(c))
-    return merged.select(*select)
+def initial_state(users: DataFrame, transactions: DataFrame, visits: DataFrame) -> DataFrame:
+    """State of every user built from scratch."""
+    return user_state(users, transaction_delta(transactions), visit_delta(visits))
 
 
 def as_features(state: DataFrame) -> DataFrame:
@@ -118,108 +95,35 @@ def _tag(batch_id: str) -> str:
     return batch_id
 
 
-MANIFEST = "manifest"
-MANIFEST_MARKER = f"{MANIFEST}/_SUCCESS"
-MANIFEST_SCHEMA = "bucket int, data string, buckets int"
-# Reading up to 32 bucket folders needs no distributed file listing. A store of
-# more users gets more buckets, so that each stays a few hundred megabytes.
-DEFAULT_BUCKETS = 32
-BUCKET_USERS = 2_000_000
-
-
-class FeatureStore:
-    """A versioned feature store below ``path``, bucketed by a hash of user_id.
-
-    Each version folder holds the buckets it rewrote (``data/bucket=<b>``) and
-    a manifest naming, for every bucket, the folder holding its current rows.
-    A merge reads and rewrites only the buckets its users fall in; the other
-    buckets are carried by reference. A version counts once its manifest is
-    committed, and it is tagged with the batch it applied, so a replayed batch
-    is recognised and skipped. The number of buckets is fixed when the store is
-    first written: at least ``buckets``, and more for many users.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = path
-        stored = [row["buckets"] for row in self._manifest_rows() if row["buckets"]]
-        self.buckets = stored[0] if stored else buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col("user_id")), F.lit(self.buckets)).cast("int")
-
-    def _manifest_rows(self) -> list[Row]:
-        latest = sinks.latest_version_path(self.spark, self.path, MANIFEST_MARKER)
-        if latest is None:
-            return []
-        # One row per bucket: bounded by the bucket count.
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{latest}/{MANIFEST}").collect()
-
-    def _manifest(self) -> dict[int, str]:
-        return {row["bucket"]: row["data"] for row in self._manifest_rows()}
-
-    def exists(self) -> bool:
-        return bool(sinks.committed_versions(self.spark, self.path, MANIFEST_MARKER))
-
-    def applied(self, batch_id: str) -> bool:
-        return _tag(batch_id) in sinks.committed_tags(self.spark, self.path, MANIFEST_MARKER)
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(*folders)
-
-    def state(self) -> DataFrame:
-        return self._read(sorted(self._manifest().values()))
-
-    def _commit(self, batch_id: str, rows: DataFrame, manifest: dict[int, str], buckets: list[int]) -> None:
-        version = sinks.next_version_path(self.spark, self.path, _tag(batch_id))
-        # Each bucket is written by one task, so it lands as one file, not one per input partition.
-        bucketed = rows.withColumn("bucket", self._bucket())
-        bucketed.repartition("bucket").write.partitionBy("bucket").mode("errorifexists").parquet(f"{version}/data")
-        updated = dict(manifest)
-        updated.update({b: f"{version}/data/bucket={b}" for b in buckets})
-        entries = self.spark.createDataFrame([(*item, self.buckets) for item in sorted(updated.items())], MANIFEST_SCHEMA)
-        entries.coalesce(1).write.mode("errorifexists").parquet(f"{version}/{MANIFEST}")
-
-    def initialise(self, state: DataFrame, batch_id: str = "initial") -> None:
-        """Write the first version from a full state table (once per batch id)."""
-        if self.applied(batch_id):
-            return
-        if not self.exists():
-            self.buckets = max(self.buckets, state.count() // BUCKET_USERS + 1)
-        # One row per bucket that holds users.
-        buckets = [r["b"] for r in state.select(self._bucket().alias("b")).distinct().collect()]
-        self._commit(batch_id, state.select(*STATE_COLUMNS), {}, buckets)
-
-    def update(self, batch_id: str, changed_users: DataFrame, transform) -> bool:
-        """Rewrite the buckets holding ``changed_users`` (a user_id column) with
-        ``transform(rows_of_those_buckets)``; False when the batch was applied before."""
-        if self.applied(batch_id):
-            return False
-        manifest = self._manifest()
-        # Distinct bucket numbers: at most the bucket count.
-        touched = sorted(
-            b for b in (r["b"] for r in changed_users.select(self._bucket().alias("b")).distinct().collect()) if b in manifest
-        )
-        if touched:
-            rows = transform(self._read([manifest[b] for b in touched]))
-            self._commit(batch_id, rows.select(*STATE_COLUMNS), manifest, touched)
-        else:
-            self._commit(batch_id, self.spark.createDataFrame([], STATE_SCHEMA), manifest, [])
-        return True
-
-    def merge(self, batch_id: str, transactions: DataFrame | None = None, visits: DataFrame | None = None) -> bool:
-        """Add one batch of new facts; returns False when it was applied before."""
-        if self.applied(batch_id):
-            return False
-        txn = materialize(transaction_delta(transactions)) if transactions is not None else None
-        vis = materialize(visit_delta(visits)) if visits is not None else None
-        changed = [d.select("user_id") for d in (txn, vis) if d is not None]
-        if not changed:
-            return False
-        users = changed[0] if len(changed) == 1 else changed[0].unionByName(changed[1])
-        return self.update(batch_id, users, lambda rows: apply_delta(rows, txn, vis))
-
-    def features(self) -> DataFrame:
-        return as_features(self.state())
+def start_table(spark: SparkSession, folder: str, state: DataFrame) -> None:
+    """Store the users and their first measures below ``folder``, unless it has them."""
+    if not sinks.committed_versions(spark, f"{folder}/start"):
+        sinks.write_versioned(spark, state, f"{folder}/start")
+
+
+def merge_batch(
+    spark: SparkSession, folder: str, batch_id: str, transactions: DataFrame | None = None, visits: DataFrame | None = None
+) -> bool:
+    """Add one batch of new facts to the table; returns False when it was added before."""
+    changes = f"{folder}/changes"
+    if _tag(batch_id) in sinks.committed_tags(spark, changes):
+        return False
+    rows = spark.createDataFrame([], CHANGES_SCHEMA)
+    if transactions is not None:
+        rows = rows.unionByName(transaction_delta(transactions), allowMissingColumns=True)
+    if visits is not None:
+        rows = rows.unionByName(visit_delta(visits), allowMissingColumns=True)
+    sinks.write_versioned(spark, rows, changes, batch_id)
+    return True
+
+
+def stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The current feature table: the first measures plus those of every batch."""
+    start = spark.read.schema(STATE_SCHEMA).parquet(sinks.latest_version_path(spark, f"{folder}/start"))
+    paths = sinks.committed_paths(spark, f"{folder}/changes")
+    if not paths:
+        return as_features(start)
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(*paths)
+    added = changes.groupBy("user_id").agg(*[F.sum(name).alias(f"more_{name}") for name in MEASURES])
+    total = {m: (F.col(m) + F.coalesce(F.col(f"more_{m}"), F.lit(0))).cast(kind) for m, kind in MEASURES.items()}
+    return as_features(start.join(added, "user_id", "left").withColumns(total))

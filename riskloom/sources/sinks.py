@@ -76,6 +76,11 @@ def committed_tags(spark: SparkSession, table_path: str, marker: str = "_SUCCESS
     return {tag for _, tag, done in _listed_versions(spark, table_path, marker) if done and tag}
 
 
+def committed_paths(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of all committed versions, oldest first."""
+    return [f"{table_path}/v{n:08d}" + (f"-{tag}" if tag else "") for n, tag, done in _listed_versions(spark, table_path) if done]
+
+
 def next_version_path(spark: SparkSession, table_path: str, tag: str | None = None) -> str:
     """Folder for the next version of the store (not yet committed)."""
     taken = [n for n, _, _ in _listed_versions(spark, table_path)]

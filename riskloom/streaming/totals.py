@@ -13,8 +13,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions.numeric import EXACT_SUM_TYPE, decimal_to_double, nan_to_null, round_half_away
 from riskloom.operators import bayes, cohorts
-from riskloom.operators.incremental import FeatureStore, as_features
-from riskloom.operators.joins import materialize
+from riskloom.operators.incremental import as_features, user_state
 from riskloom.sources import sinks, tables
 from riskloom.streaming.common import latest_per_key, read_batches, run_until_caught_up, table_stream, use_disk_state, write_batch
 
@@ -67,7 +66,7 @@ def _run_totals(spark: SparkSession, facts: DataFrame, out: str, name: str, on_b
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)
         if on_batch is not None:
-            on_batch(batch, batch_id)
+            on_batch(batch_id)
 
     writer = running_totals(facts).writeStream.outputMode("update").foreachBatch(publish)
     run_until_caught_up(writer, f"{out}/_checkpoints/{name}")
@@ -120,52 +119,19 @@ def _all_facts(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def _zero_state(users: DataFrame) -> DataFrame:
-    income = F.col("annual_income")
-    zero_dec = F.lit(0).cast(EXACT_SUM_TYPE)
-    zero = F.lit(0).cast("long")
-    return users.select(
-        "user_id",
-        F.when(income.isNull() | F.isnan(income), F.lit(0.0)).otherwise(income).alias("annual_income"),
-        F.coalesce(F.col("is_fraud_risk"), F.lit(False)).alias("is_fraud_risk"),
-        zero_dec.alias("spent"),
-        zero.alias("txn_count"),
-        zero.alias("fraud_flags"),
-        zero_dec.alias("cost"),
-        zero.alias("visit_count"),
-    )
-
-
-def replace_measures(state: DataFrame, changed: DataFrame) -> DataFrame:
-    """Put the changed users' running totals into the stored rows; other rows
-    and facts of unknown users are left alone."""
-    measures = ["spent", "txn_count", "fraud_flags", "cost", "visit_count"]
-    marked = changed.select("user_id", F.lit(True).alias("_changed"), *[F.col(m).alias(f"_n_{m}") for m in measures])
-    joined = state.join(marked, "user_id", "left")
-    select = [F.col("user_id"), F.col("annual_income"), F.col("is_fraud_risk")]
-    for m in measures:
-        zero = F.lit(0).cast(state.schema[m].dataType)
-        new = F.coalesce(F.col(f"_n_{m}"), zero)
-        select.append(F.when(F.col("_changed"), new).otherwise(F.col(m)).cast(state.schema[m].dataType).alias(m))
-    return joined.select(*select)
-
-
-def feature_table_stream(spark: SparkSession, landing_dir: str, profiles_dir: str, out: str, after_merge=None) -> DataFrame:
-    """Maintain the stored feature table from streaming facts and static profiles.
+def _current_features(spark: SparkSession, profiles_dir: str, out: str) -> DataFrame:
+    totals = _current_totals(spark, f"{out}/facts_changes")
+    return as_features(user_state(tables.users(spark, profiles_dir), totals))
 
-    Each micro-batch merges its changed users into a versioned store tagged with
-    the batch id, so a replayed batch is skipped."""
-    store = FeatureStore(spark, f"{out}/feature_store")
-    store.initialise(_zero_state(tables.users(spark, profiles_dir)), "initial")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        store.update(f"batch-{batch_id}", changed.select("user_id"), lambda rows: replace_measures(rows, changed))
-        if after_merge is not None:
-            after_merge(store, batch_id)
+def feature_table_stream(spark: SparkSession, landing_dir: str, profiles_dir: str, out: str, after_batch=None) -> DataFrame:
+    """Maintain the feature table from streaming facts and static profiles.
 
-    _run_totals(spark, _all_facts(spark, landing_dir), out, "facts", on_batch=merge)
-    return as_features(store.state())
+    Each micro-batch appends the new totals of the users it changed, in a folder
+    of its own that a replay doesn't write again. Reading takes every user's
+    newest totals."""
+    _run_totals(spark, _all_facts(spark, landing_dir), out, "facts", on_batch=after_batch)
+    return _current_features(spark, profiles_dir, out)
 
 
 def cohort_summary_stream(spark: SparkSession, landing_dir: str, profiles_dir: str, out: str) -> DataFrame:
@@ -213,16 +179,16 @@ def risk_posterior_stream(spark: SparkSession, landing_dir: str, profiles_dir: s
     """Rewrite the posterior report after every batch of the streaming feature table."""
     reports = f"{out}/posterior_report"
 
-    def report(store: FeatureStore, batch_id: int) -> None:
+    def report(batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if tag in sinks.committed_tags(spark, reports):
             return
-        summary = cohorts.cohort_summary(as_features(store.state()).withColumn("total_hospital_cost", F.lit(0.0)))
+        summary = cohorts.cohort_summary(_current_features(spark, profiles_dir, out).withColumn("total_hospital_cost", F.lit(0.0)))
         posterior = bayes.beta_posterior(cohorts.trial_counts(summary))
         ordered = bayes.posterior_report(posterior).withColumn("_ord", F.monotonically_increasing_id())
         sinks.write_versioned(spark, ordered.coalesce(1), reports, tag)
 
-    feature_table_stream(spark, landing_dir, profiles_dir, out, after_merge=report)
+    feature_table_stream(spark, landing_dir, profiles_dir, out, after_batch=report)
     if not sinks.committed_versions(spark, reports):
-        report(FeatureStore(spark, f"{out}/feature_store"), -1)
+        report(-1)
     return sinks.read_versioned(spark, reports).orderBy("_ord").drop("_ord")

@@ -307,25 +307,23 @@ def test_rate_by_group_bounds_bracket_the_mean(spark):
         assert r["ci_lower"] < r["posterior_mean"] < r["ci_upper"]
 
 
-def test_feature_store_rewrites_only_touched_buckets(spark, small_tables, out_dir):
-    import os
-
-    from riskloom.operators.incremental import FeatureStore, initial_state
+def test_merged_batches_equal_a_full_rebuild(spark, small_tables, out_dir):
+    from riskloom.operators import incremental
 
     users, txns, visits = small_tables
-    store = FeatureStore(spark, f"{out_dir}/store", buckets=16)
-    store.initialise(initial_state(users, txns.where("user_id <> 1 or user_id is null"), visits))
-    store = FeatureStore(spark, f"{out_dir}/store", buckets=5)  # the stored number of buckets counts
+    table = f"{out_dir}/table"
     late = txns.where("user_id = 1")
-    assert store.merge("late-1", transactions=late) is True
-    assert store.merge("late-1", transactions=late) is False
-    versions = sorted(os.listdir(f"{out_dir}/store"))
-    assert versions == ["v00000001-initial", "v00000002-late-1"]
-    rewritten = [d for d in os.listdir(f"{out_dir}/store/{versions[1]}/data") if d.startswith("bucket=")]
-    assert len(rewritten) == 1
-    got = {r["user_id"]: (r["total_spent"], r["txn_count"], r["fraud_flags"]) for r in store.features().collect()}
-    full = {r["user_id"]: (r["total_spent"], r["txn_count"], r["fraud_flags"]) for r in features.build_feature_table(users, txns, visits).collect()}
-    assert got == full
+    incremental.start_table(spark, table, incremental.initial_state(users, txns.where("user_id <> 1 or user_id is null"), visits.limit(0)))
+    assert incremental.merge_batch(spark, table, "late-1", transactions=late) is True
+    assert incremental.merge_batch(spark, table, "late-1", transactions=late) is False
+    assert incremental.merge_batch(spark, table, "late-2", visits=visits) is True
+    late.sparkSession.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{table}/changes/v00000009-stopped"
+    )  # a write that never finished isn't read
+    columns = ["user_id", "total_spent", "txn_count", "fraud_flags", "total_hospital_cost", "visit_count"]
+    got = incremental.stored_features(spark, table).select(columns).collect()
+    full = features.build_feature_table(users, txns, visits).select(columns).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, full))
 
 
 def test_records_with_quotes_anywhere_match_python_csv(spark):
