@@ -182,7 +182,8 @@ def repair(rows: DataFrame) -> DataFrame:
     edited = conversations.withColumn("edited", edit_rows(F.array_join("rows.letter", "")))
 
     def turn(edit):
-        row = F.col("rows")[edit["row"]]
+        # An inserted turn comes from no row; unlike a plain index, get allows for the null that gives.
+        row = F.get("rows", edit["row"])
         return F.struct(F.coalesce(edit["role"], row["role"]).alias("role"), F.coalesce(row["text"], F.lit("")).alias("text"))
 
     counts = ["gaps", "blank", "duplicate", "truncated", "illegal"]

@@ -63,6 +63,15 @@ def test_repair_of_odd_rows(spark):
     assert counts(3) == [0, 0, 0, 0, 0, 0, "KK"]
 
 
+def test_inserted_turns_have_an_empty_text(spark):
+    # Made up for the test: the last question has no answer, and the other conversation no question.
+    rows = [(1, 0, "user", "Hi."), (1, 1, "assistant", "Yes."), (1, 2, "user", "So?"), (2, 0, "assistant", "Hm."), (2, 1, "user", "Oh.")]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r["conv_id"]: [tuple(t) for t in r["repaired"]] for r in conversation_repair.repair(df).collect()}
+    assert got[1] == [("user", "Hi."), ("assistant", "Yes."), ("user", "So?"), ("assistant", "")]
+    assert got[2] == [("user", ""), ("assistant", "Hm."), ("user", "Oh."), ("assistant", "")]
+
+
 def test_repair_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert conversation_repair.repair(empty).collect() == []
