@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom import schemas
 from riskloom.functions.hashing import sha256_hex
-from riskloom.operators import bayes, cohorts, encoding, features, leaderboard, masking, metrics, rollups, split
+from riskloom.operators import bayes, cohorts, encoding, features, leaderboard, masking, metrics, neighbours, rollups, split
 from riskloom.operators.neighbours import exact_neighbours
 from riskloom.operators.smote import TooFewRowsError, smote
 from riskloom.sources import landing
@@ -161,6 +161,21 @@ def test_exact_neighbours_match_brute_force(spark):
         assert [got[i][k] for k in range(1, 6)] == [j for _, j in order]
 
 
+def test_exact_neighbours_of_many_rows_across_buckets(spark, monkeypatch):
+    # Distances hardly depend on one direction, so most buckets have to be compared with each other.
+    monkeypatch.setattr(neighbours, "MIN_BUCKET_ROWS", 500)
+    pts = np.random.default_rng(5).integers(0, 40, size=(3000, 4)).astype(float)
+    pts[:50] = 7.0  # more equal rows than neighbours wanted
+    df = spark.createDataFrame([(i, i % 2, p.tolist()) for i, p in enumerate(pts)], "key long, label int, f array<double>")
+    got = {}
+    for r in exact_neighbours(df, 5).orderBy("key", "nb_rank").collect():
+        got.setdefault(r["key"], []).append((r["dist"], r["nb_key"]))
+    for i, p in enumerate(pts):
+        same = np.arange(i % 2, len(pts), 2)
+        dist = np.where(same == i, np.inf, np.sqrt(((pts[same] - p) ** 2).sum(axis=1)))
+        assert got[i] == [(dist[j], same[j]) for j in np.argsort(dist, kind="stable")[:5]]
+
+
 def test_smote_interpolates_on_the_segment(spark):
     rows = [(i, 1, float(i), 2.0 * i) for i in range(6)] + [(100 + i, 0, 50.0 + i, -1.0) for i in range(20)]
     df = spark.createDataFrame(rows, "user_id long, label int, x double, y double")
