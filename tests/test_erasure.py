@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,3 +55,10 @@ def test_erasure(spark, out_dir, scale):
 
     again = privacy.erase_users(spark, data_dir, requests, out_dir)
     assert {tuple(r)[1:] for r in again.collect()} == {(0, 0, 0, 0)}
+
+
+def test_stored_digests_take_little_more_than_their_bits(spark, out_dir):
+    digests = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("user_id"))
+    path = sinks.write_versioned(spark, digests.coalesce(1), f"{out_dir}/masked")
+    stored = sum(file.stat().st_size for file in Path(path).glob("*.parquet"))
+    assert stored < 20_000 * 32 * 1.2
