@@ -186,6 +186,25 @@ def test_line_dedup_finds_all_similar_lines_of_ordinary_length(spark):
     assert {r["doc_id"] for r in got} == {i for i, r in enumerate(root) if i != r}
 
 
+def test_line_dedup_compares_only_lines_that_can_align(spark):
+    def candidates(*lines):
+        rows = list(enumerate(" ".join(line) for line in lines))
+        return line_dedup.lines_with_shared_parts(spark.createDataFrame(rows, "doc_id bigint, text string"), len(rows)).count()
+
+    one, other = (4 * [f"{name}{c}" for c in "abcde"] for name in ("left", "right"))
+    assert candidates(["rare", "pair", *one], [*other, "rare", "pair"]) == 0
+    assert candidates(["rare", "pair", *one], ["rare", "pair", *one[:-1]]) > 0
+
+
+def test_simhash_has_the_majority_of_each_bit():
+    rng = np.random.default_rng(3)
+    sizes = np.array([5, 63, 64, 400, 7])
+    hashes, starts = rng.integers(0, 1 << 63, sizes.sum(), dtype=np.uint64), np.cumsum(sizes) - sizes
+    got = np.unpackbits(line_dedup._simhashes(hashes, starts).view(np.uint8), axis=1)[:, :64]
+    bits = np.unpackbits(hashes[:, None].view(np.uint8), axis=1)
+    assert (got == [2 * bits[s : s + n].sum(0, dtype=int) > n for s, n in zip(starts, sizes)]).all()
+
+
 def test_language_model_is_a_distribution(spark, docs):
     from pyspark.sql import functions as F
 
