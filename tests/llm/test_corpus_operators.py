@@ -196,6 +196,13 @@ def test_line_dedup_compares_only_lines_that_can_align(spark):
     assert candidates(["rare", "pair", *one], ["rare", "pair", *one[:-1]]) > 0
 
 
+def test_line_dedup_counts_lines_after_empty_texts_and_last_lines(spark):
+    rows = [(1, "first\nsame"), (2, ""), (3, None), (4, "second\nsame\nthird\n"), (5, "same\nfourth")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {1: "first\nsame", 2: "", 3: None, 4: "second\nthird\n", 5: "fourth"}
+
+
 def test_simhash_has_the_majority_of_each_bit():
     rng = np.random.default_rng(3)
     sizes = np.array([5, 63, 64, 400, 7])
