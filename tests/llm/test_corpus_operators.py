@@ -339,3 +339,27 @@ def test_large_groups_are_searched_in_shards(spark, monkeypatch):
                 root[a] = root[b] = min(root[a], root[b])
     got = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(root))
+
+
+def test_linked_sets_share_a_signature():
+    rng = np.random.default_rng(5)
+    for size in rng.integers(5, 1500, 2000):
+        base = rng.integers(0, 1 << 64, int(size), np.uint64, endpoint=False)
+        extra = rng.integers(0, 1 << 64, int(size), np.uint64, endpoint=False)
+        lost = int(rng.integers(0, size // 7 + 1))
+        added = int((size - lost) / 0.75 - size + 1e-9)
+        near = np.concatenate([base[lost:], extra[:added]])
+        assert np.intersect1d(ngram_join.signatures(np.sort(base)), ngram_join.signatures(np.sort(near))).size
+
+
+def test_large_group_of_near_copies_is_connected_by_its_centres(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SHARD_SHINGLES", 4000)
+    monkeypatch.setattr(ngram_join, "_search_shards", None)  # would search all shards again and again
+    rng = random.Random(9)
+    base, rows = words(rng, 300).split(), []
+    for i in range(60):
+        text = list(base)
+        text[rng.randrange(300)] = f"new{i}"
+        rows.append((i, " ".join(text)))
+    got = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [r["component_id"] for r in got] == [0] * 60
