@@ -196,6 +196,12 @@ def test_line_dedup_compares_only_lines_that_can_align(spark):
     assert candidates(["rare", "pair", *one], ["rare", "pair", *one[:-1]]) > 0
 
 
+def test_line_dedup_lists_lines_with_much_in_common_once(spark):
+    line = [f"word{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
+    docs = spark.createDataFrame([(1, " ".join(line)), (2, " ".join(line[:-1]))], "doc_id bigint, text string")
+    assert line_dedup.lines_with_shared_parts(docs, 2).count() == 2
+
+
 def test_line_dedup_counts_lines_after_empty_texts_and_last_lines(spark):
     rows = [(1, "first\nsame"), (2, ""), (3, None), (4, "second\nsame\nthird\n"), (5, "same\nfourth")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
